@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureline.operators.ordering import BROADCAST_ROWS, running_total
+from featureline.operators.ordering import BROADCAST_ROWS, ROWS_PER_BUCKET, running_total
 
 WORD_TOKEN = r"[\p{L}\p{N}_]{2,}"
 LETTER_RUN = r"\p{L}+"
@@ -96,7 +96,7 @@ def pad_truncate(ids, length: int, pad: int = 0) -> tuple[Column, Column]:
 
 
 def pack_blocks(docs: DataFrame, order: list[str], ids: str, block: int, by: list[str] = (),
-                keep_remainder: bool = False) -> DataFrame:
+                keep_remainder: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Concatenates each group's token ids in ``order`` and cuts blocks.
 
     A document's start offset is the running total of the lengths before it
@@ -110,7 +110,7 @@ def pack_blocks(docs: DataFrame, order: list[str], ids: str, block: int, by: lis
     by = list(by)
     sized = docs.select(*by, *order, ids).withColumn("_len", F.size(ids).cast("long"))
     sized = sized.where(F.col("_len") > 0)
-    offsets = running_total(sized, order, F.col("_len"), by=by, name="_start")
+    offsets = running_total(sized, order, F.col("_len"), by=by, name="_start", rows_per_bucket=rows_per_bucket)
     first = F.floor(F.col("_start") / block)
     last = F.floor((F.col("_start") + F.col("_len") - 1) / block)
     pieces = offsets.select(*by, "_start", ids, "_len", F.explode(F.sequence(first, last)).alias("block"))
