@@ -108,7 +108,7 @@ def classifier(kind: str, label: str = "label", features: str = "features", n_fe
         c = kw.get("C", 1.0)
         l1 = kw.get("penalty", "l2") == "l1"
         return LogisticRegression(featuresCol=features, labelCol=label, regParam=1.0 / (c * max(1, n_rows or 1)),
-                                  elasticNetParam=1.0 if l1 else 0.0, standardization=False, maxIter=200, tol=1e-8)
+                                  elasticNetParam=1.0 if l1 else 0.0, standardization=False, maxIter=200, tol=1e-7)
     if kind == "tree":
         return DecisionTreeClassifier(featuresCol=features, labelCol=label, maxDepth=kw.get("max_depth", 5), seed=seed)
     if kind in ("forest_gini", "forest_entropy", "forest"):
@@ -201,7 +201,7 @@ def _seed_centres(sample: np.ndarray, k: int, rng: np.random.Generator, init: st
     return np.array(chosen, dtype=float)
 
 
-def kmeans_sweep(df: DataFrame, cols: Sequence[str], ks: Sequence[int], starts: int = 10, iters: int = 100,
+def kmeans_sweep(df: DataFrame, cols: Sequence[str], ks: Sequence[int], starts: int = 10, iters: int = 60,
                  seed: int = 42, sample_rows: int = 5000,
                  init: str = "k-means++") -> tuple[dict[int, float], dict[int, np.ndarray]]:
     """Random-start k-means for every k and start at once.
@@ -271,7 +271,7 @@ def kmeans_sweep(df: DataFrame, cols: Sequence[str], ks: Sequence[int], starts:
             step = one_pass(cur)
             moved = max(float(np.abs(step[k][0] - cur[k]).max()) for k in cur)
             cur = {k: v[0] for k, v in step.items()}
-            if moved < 1e-10:
+            if moved < 1e-7:
                 break
         final = one_pass(cur)
         # The SSE of a pass is measured against the centres it started from.

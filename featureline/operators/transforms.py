@@ -240,35 +240,46 @@ def yeo_johnson_expr(col, lam: float) -> Column:
     return F.when(x >= 0, pos).otherwise(neg)
 
 
+def _yeo_johnson_col(x: Column, lam: Column) -> Column:
+    """Yeo-Johnson of x with lambda given as a column."""
+    pos = F.when(F.abs(lam) < 1e-12, F.log1p(x)).otherwise((F.pow(x + 1.0, lam) - 1.0) / lam)
+    neg = F.when(F.abs(lam - 2.0) < 1e-12, -F.log1p(-x)).otherwise(
+        -(F.pow(1.0 - x, 2.0 - lam) - 1.0) / (2.0 - lam))
+    return F.when(x >= 0, pos).otherwise(neg)
+
+
 def fit_yeo_johnson(df: DataFrame, cols: Sequence[str], lo: float = -5.0, hi: float = 5.0,
-                    grid: int = 21, rounds: int = 6) -> dict[str, float]:
-    """Maximum-likelihood lambda per column. Each round scores a grid of
-    lambdas for all columns in a single aggregate, then narrows the grid
-    around the best point; the data is scanned ``rounds`` times in total."""
+                    grid: int = 11, rounds: int = 9) -> dict[str, float]:
+    """Maximum-likelihood lambda per column.
+
+    Each round scores a grid of lambdas for all columns in one aggregate: the
+    values are paired with their column's grid (lambda is data, so the
+    generated code is the same in every round) and grouped by (column,
+    lambda). The grid then narrows around the best point; the data is
+    scanned ``rounds`` times in total."""
     cols = list(cols)
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).cast("double").alias("x"))
+                                         for c in cols])).alias("s")).select("s.f", "s.x").where(F.col("x").isNotNull())
     bounds = {c: (lo, hi) for c in cols}
     best = {c: 0.0 for c in cols}
     for _ in range(rounds):
-        aggs = []
-        grids = {}
-        for i, c in enumerate(cols):
-            a, b = bounds[c]
-            grids[c] = [a + (b - a) * k / (grid - 1) for k in range(grid)]
-            x = F.col(c).cast("double")
-            aggs.append(F.sum(F.signum(x) * F.log1p(F.abs(x))).alias(f"s{i}"))
-            aggs.append(F.count(x).alias(f"n{i}"))
-            for j, lam in enumerate(grids[c]):
-                aggs.append(F.var_pop(yeo_johnson_expr(c, lam)).alias(f"v{i}_{j}"))
-        row = df.agg(*aggs).first()
-        for i, c in enumerate(cols):
-            n, s = row[f"n{i}"], row[f"s{i}"]
-            scores = []
-            for j, lam in enumerate(grids[c]):
-                v = row[f"v{i}_{j}"]
-                ll = -math.inf if not v or v <= 0 or math.isnan(v) else -(n / 2.0) * math.log(v) + (lam - 1) * s
-                scores.append(ll)
-            k = max(range(grid), key=lambda t: scores[t])
-            best[c] = grids[c][k]
+        grids = {c: [bounds[c][0] + (bounds[c][1] - bounds[c][0]) * k / (grid - 1) for k in range(grid)] for c in cols}
+        grid_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in grids[c]]))])
+        paired = long.select("f", "x", F.explode(grid_map[F.col("f")]).alias("lam"))
+        stats = paired.groupBy("f", "lam").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("s"),
+            F.var_pop(_yeo_johnson_col(F.col("x"), F.col("lam"))).alias("v")).collect()
+        for c in cols:
+            scores = {}
+            for r in stats:
+                if r["f"] != c:
+                    continue
+                v = r["v"]
+                ok = v is not None and v > 0 and not math.isnan(v) and not math.isinf(v)
+                scores[r["lam"]] = -(r["n"] / 2.0) * math.log(v) + (r["lam"] - 1) * r["s"] if ok else -math.inf
+            if not scores:
+                continue
+            best[c] = max(grids[c], key=lambda g: scores.get(g, -math.inf))
             step = grids[c][1] - grids[c][0]
             bounds[c] = (max(lo, best[c] - step), min(hi, best[c] + step))
     return best
