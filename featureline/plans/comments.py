@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.operators.aggregates import word_count
+from featureline.operators.augment import augment, replace_names, replace_synonym, swap_adjectives
 from featureline.operators.labeling import (apply_lfs, keyword_rule, label_model, lexicon_scores, lf_summary,
                                             majority_vote, slice_scores, vote_counts, vote_histogram)
 from featureline.operators.ordering import BROADCAST_ROWS
@@ -252,6 +253,58 @@ FROM w LEFT JOIN f ON w.comment_id = f.comment_id
 """
 
 
+# ---------------------------------------------------------------- augmentation
+# Adjectives that may be swapped with each other: the sentiment lexicon plus
+# common descriptive words of short comments.
+AUGMENT_ADJECTIVES = POSITIVE_WORDS + NEGATIVE_WORDS + [
+    "good", "nice", "awesome", "cool", "funny", "new", "old", "big", "little", "real", "true", "happy", "sad",
+    "perfect", "wonderful", "cute", "sweet", "hot", "crazy", "epic"]
+
+# One synonym per word, used by the synonym replacement transform.
+AUGMENT_SYNONYMS = {
+    "great": ["outstanding"], "good": ["fine"], "nice": ["pleasant"], "awesome": ["terrific"], "best": ["finest"],
+    "love": ["adore"], "like": ["enjoy"], "song": ["tune"], "music": ["melody"], "video": ["clip"],
+    "watch": ["view"], "check": ["examine"], "funny": ["amusing"], "beautiful": ["lovely"], "amazing": ["astonishing"],
+    "bad": ["poor"], "boring": ["dull"], "happy": ["glad"], "sad": ["unhappy"], "big": ["large"],
+    "little": ["small"], "help": ["assist"], "world": ["globe"], "people": ["folks"], "channel": ["station"]}
+
+AUGMENT_POOL_SIZE = 50
+
+
+def replacement_names(df: DataFrame, size: int = AUGMENT_POOL_SIZE) -> list[str]:
+    """A pool of full author names (first and last), the ``size`` first by a
+    seeded hash order; the pool size bounds what reaches the driver."""
+    authors = (df.where(F.col("author").rlike(r"^\p{L}+ \p{L}+$")).select("author").distinct()
+               .orderBy(F.md5(F.concat(F.lit("pool:"), F.col("author")))).limit(size))
+    return [r["author"] for r in authors.collect()]
+
+
+def names_by_text(df: DataFrame) -> DataFrame:
+    """Distinct texts that mention a person name from the author-name
+    lexicon, with the lower-case names found."""
+    texts = df.select("text").distinct()
+    toks = texts.select("text", F.explode(F.transform(whitespace_tokens("text", lower=True), lambda t: F.regexp_replace(
+        t, r"^[^\p{L}]+|[^\p{L}]+$", ""))).alias("token"))
+    lexicon = name_lexicon(df)
+    side = F.broadcast(lexicon) if lexicon.count() <= BROADCAST_ROWS else lexicon
+    return toks.join(side, "token").groupBy("text").agg(F.array_sort(F.collect_set("token")).alias("_names"))
+
+
+def comment_augment(spark: SparkSession, root: str) -> DataFrame:
+    """Each comment plus two augmented copies (``copy`` 1 and 2), each made
+    by two transforms drawn uniformly from name replacement, adjective swap
+    and synonym replacement. A copy where every drawn transform found
+    nothing to change is dropped; labels carry over unchanged."""
+    df = comments(spark, root)
+    found = names_by_text(df)
+    side = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
+    tagged = df.join(side, "text", "left")
+    transforms = [replace_names("_names", replacement_names(df)), swap_adjectives(AUGMENT_ADJECTIVES),
+                  replace_synonym(AUGMENT_SYNONYMS)]
+    out = augment(tagged, "comment_id", "text", transforms, n=2, length=2)
+    return out.select("comment_id", "author", "date", "video", "label", "text", "copy")
+
+
 # ---------------------------------------------------------------- text features
 def comment_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Case-sensitive counts of [a-zA-Z']+ words over all comments."""
