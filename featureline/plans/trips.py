@@ -132,6 +132,31 @@ GROUP BY 1 ORDER BY total_minutes DESC, start_station_name LIMIT 10
 """
 
 
+def trip_top_longest_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """The longest trip from each start station (stations as stored, the
+    null station included): trips with an end time, longest first, ties to
+    the smallest trip id. One min over a struct per station: partial
+    aggregation keeps a single candidate per station and task before the
+    shuffle, so a station that starts a third of all trips costs no more
+    than any other."""
+    t = trips(spark, root).where(F.col("end_time").isNotNull())
+    t = t.withColumn("duration_sec", seconds_between("start_time", "end_time"))
+    best = t.groupBy(STATION).agg(F.min(F.struct(
+        (-F.col("duration_sec")).alias("neg"), "trip_id", "end_station_name", "start_time", "end_time")).alias("b"))
+    return best.select(STATION, "b.trip_id", "b.end_station_name", "b.start_time", "b.end_time",
+                       (-F.col("b.neg")).alias("duration_sec"))
+
+
+TRIP_TOP_LONGEST_BY_STATION_SQL = """
+SELECT start_station_name, trip_id, end_station_name, start_time, end_time,
+       (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS duration_sec
+FROM trips WHERE end_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY start_station_name
+                           ORDER BY epoch_us(end_time) - epoch_us(start_time) DESC, trip_id,
+                                    end_station_name NULLS FIRST, start_time, end_time) = 1
+"""
+
+
 # ---------------------------------------------------------------- profiles
 def trip_describe(spark: SparkSession, root: str) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of trip duration and coordinates."""

@@ -10,6 +10,7 @@ CASES = [
     (q.longest_trips, q.LONGEST_TRIPS_SQL),
     (q.station_rank, q.STATION_RANK_SQL),
     (q.top_stations_by_duration, q.TOP_STATIONS_BY_DURATION_SQL),
+    (q.trip_top_longest_by_station, q.TRIP_TOP_LONGEST_BY_STATION_SQL),
     (q.trip_describe, q.TRIP_DESCRIBE_SQL),
     (q.trip_null_counts, q.TRIP_NULL_COUNTS_SQL),
     (q.trip_duration_histogram, q.TRIP_DURATION_HISTOGRAM_SQL),
