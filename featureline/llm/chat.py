@@ -54,7 +54,7 @@ def prefix_examples(turns: DataFrame, conversation: str = "conv_id", turn: str =
 
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted text as an array of (role, text)."""
-    turns = F.slice(F.split(formatted, r"<\|turn\|>"), 2, 2**31 - 1)
+    turns = F.split(F.substring(formatted, len(TURN) + 1, 2**31 - 1), r"<\|turn\|>")
     return F.transform(turns, lambda t: F.struct(
         unescape(F.substring_index(t, TEXT, 1)).alias("role"),
         unescape(F.substring_index(F.substring_index(t, TEXT, -1), END, 1)).alias("text")))

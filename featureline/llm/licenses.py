@@ -32,7 +32,7 @@ TEMPLATES = {
 WINDOW = 4
 STRIDE = 2
 BANDS = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D)
-LEAST_CONTAINED = 0.8
+LEAST_CONTAINED = 0.85
 
 
 def words_of(text: Column) -> Column:
@@ -43,13 +43,13 @@ def words_of(text: Column) -> Column:
 def shingles_of(words: str) -> Column:
     """Hashes of all pairs of neighbouring words."""
     return F.expr(f"transform(sequence(1, greatest(size({words}) - 1, 1)), "
-                  f"i -> xxhash64({words}[i - 1], coalesce({words}[i], '')))")
+                  f"i -> xxhash64({words}[i - 1], coalesce(get({words}, i), '')))")
 
 
 def window_bands(shingles: str, stride: int) -> Column:
     """Each window's start with its band values: for every permutation of the hashes,
     the least of the window's shingles."""
-    values = ", ".join("least(" + ", ".join(f"{shingles}[i + {j}] ^ {mask}L" for j in range(WINDOW - 1)) + f") ^ {band}L"
+    values = ", ".join("least(" + ", ".join(f"get({shingles}, i + {j}) ^ {mask}L" for j in range(WINDOW - 1)) + f") ^ {band}L"
                        for band, mask in enumerate(BANDS))
     return F.expr(f"flatten(transform(sequence(0, greatest(size({shingles}) - {WINDOW - 1}, 0), {stride}), "
                   f"i -> transform(array({values}), v -> struct(i AS start, v AS band))))")
@@ -72,9 +72,11 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, key:
     bands = [r["band"] for r in known.select("band").distinct().collect()]
     reach = known.agg(F.max(F.size("template"))).first()[0] or 1
 
-    split = docs.select(F.col(key), words_of(F.col(text)).alias("_words")).withColumn("_shingles", shingles_of("_words"))
-    hits = split.withColumn("_hits", F.filter(window_bands("_shingles", STRIDE), lambda w: w["band"].isin(bands)))
-    hits = hits.where(F.size("_hits") > 0).select(key, "_shingles", F.explode("_hits").alias("_hit"))
+    # A one-element generator binds an array, which would else be built again at each use.
+    split = docs.select(key, F.explode(F.array(words_of(F.col(text)))).alias("_words")).select(
+        key, F.explode(F.array(shingles_of("_words"))).alias("_shingles"))
+    matching = F.filter(window_bands("_shingles", STRIDE), lambda w: w["band"].isin(bands))
+    hits = split.select(key, "_shingles", F.explode(matching).alias("_hit"))
     around = F.slice("_shingles", F.greatest(F.col("_hit.start") - reach + 1, F.lit(1)), F.lit(2 * reach + WINDOW))
     near = hits.select(key, F.col("_hit.band").alias("band"), around.alias("_around")).join(F.broadcast(known), "band")
     share = F.size(F.array_intersect("template", "_around")) / F.size("template")
