@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featureline.llm.joins import without_keys
 from featureline.session import shared_path
 from featureline.sources.tables import load_table, read_table
 
@@ -72,8 +73,7 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", capaci
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without exact copies, with all their columns."""
-    dropped = mark_copies(docs, key, text).where(~F.col("kept")).select(F.col(key).alias("_dropped"))
-    return docs.join(dropped, docs[key].eqNullSafe(F.col("_dropped")), "left_anti")
+    return without_keys(docs, key, mark_copies(docs, key, text).where(~F.col("kept")).select(key))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from featureline.llm.components import connected_components
+from featureline.llm.joins import broadcast_keys, without_keys
 from featureline.llm.words import distinct, mix, ngrams, split_words, sums, text_slices
 from featureline.session import shared_path
 from featureline.sources.tables import load_table, read_table
@@ -32,7 +33,6 @@ from featureline.sources.tables import load_table, read_table
 SHINGLE = 5
 DENSE_LONGS = 16
 DENSE = [f"dense{k}" for k in range(DENSE_LONGS)]
-BROADCAST_IDS = 2_000_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -175,8 +175,7 @@ def verified_links(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> Da
     pairs = load_table(pairs.distinct(), shared_path(spark, "near_copies", "pairs"))
     ids = load_table(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(),
                      shared_path(spark, "near_copies", "ids"))
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(broadcast_keys(ids), "id", "left_semi")
     texts = load_table(texts.dropDuplicates(["id"]), shared_path(spark, "near_copies", "texts"))
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return load_table(both.where(similar("text_a", "text_b")).select("a", "b"),
@@ -231,9 +230,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group, that with the smallest key, with all columns."""
-    dropped = near_copy_groups(docs, key, text).where(F.col(key) != F.col("component_id")).select(
-        F.col(key).alias("_dropped")).distinct()
-    return docs.join(dropped, docs[key] == F.col("_dropped"), "left_anti")
+    return without_keys(docs, key, near_copy_groups(docs, key, text).where(F.col(key) != F.col("component_id")).select(key))
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
