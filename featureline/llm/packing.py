@@ -27,8 +27,8 @@ from featureline.session import shared_path
 from featureline.sources.tables import load_table, read_table
 
 LENGTH = 2048
-STEP = 8
-GAP = 1e-3
+STEP = 16
+GAP = 2e-3
 KNOWN_UNITS = 400_000
 # White space outside ASCII, as UTF-8.
 OTHER_SPACE = rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
@@ -141,14 +141,15 @@ def best_pattern(sizes: np.ndarray, values: np.ndarray, capacity: int) -> tuple[
 def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, rounds: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (rows) and how often to use each, so that every size is used exactly
     ``demand`` times in few sequences. ``sizes`` ascend. The program ends within
-    ``GAP`` of its optimum."""
+    ``GAP`` of its optimum or of no waste at all."""
     m = len(sizes)
     patterns = np.diag(capacity // sizes)
     inverse = np.diag(1 / np.diag(patterns))
     uses = inverse @ demand
+    least = sizes @ demand / capacity
     for _ in range(rounds):
         worth, pattern = best_pattern(sizes, inverse.sum(axis=0), capacity)
-        if worth <= 1 + GAP:
+        if worth <= 1 + GAP or uses.sum() <= least * (1 + GAP):
             break
         change = inverse @ pattern
         ratio = np.where(change > 1e-9, uses / np.where(change > 1e-9, change, 1), np.inf)
