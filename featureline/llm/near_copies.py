@@ -32,6 +32,10 @@ from featureline.sources.tables import load_table, read_table
 
 SHINGLE = 5
 DENSE_LONGS = 16
+BINS = 256
+# Of two similar sets a fifth of the bins differ, each by two bits; 110 or more do with
+# a chance under 1e-14.
+MOST_DIFFERING = 220
 DENSE = [f"dense{k}" for k in range(DENSE_LONGS)]
 
 
@@ -89,11 +93,16 @@ def size_band_keys(shingles: np.ndarray, offsets: np.ndarray) -> list[np.ndarray
 
 
 def dense_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """1,024 parity bits of each set, as one row of 64-bit numbers per set."""
-    bits = DENSE_LONGS * 64
-    place = (mix(shingles ^ np.uint64(1)) % np.uint64(bits)).astype(np.int64)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    odd = np.bincount(text * bits + place, minlength=(len(offsets) - 1) * bits) & 1
+    """1,024 parity bits of the least shingle in each of ``BINS`` hash bins, as one row
+    of 64-bit numbers per set."""
+    n, bits = len(offsets) - 1, DENSE_LONGS * 64
+    text = np.repeat(np.arange(n), np.diff(offsets))
+    place = text * BINS + (mix(shingles) % np.uint64(BINS)).astype(np.int64)
+    least = np.full(n * BINS, -1)
+    least[place[::-1]] = np.arange(len(shingles))[::-1]
+    least = least[least >= 0]
+    flipped = text[least] * bits + (mix(shingles[least] ^ np.uint64(1)) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(flipped, minlength=n * bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8").reshape(-1, DENSE_LONGS)
 
 
@@ -165,7 +174,8 @@ def may_be_similar() -> Column:
     """What the sizes and dense sketches of x and y still allow."""
     differing = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in DENSE), F.lit(0))
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
-    return (F.least(n, m) * 5 >= F.greatest(n, m) * 4) & (differing * 9 <= n + m)
+    return (F.least(n, m) * 5 >= F.greatest(n, m) * 4) & (differing <= MOST_DIFFERING) & (
+        differing * 9 <= 2 * (n + m))
 
 
 def verified_links(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
