@@ -39,8 +39,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pins the session settings that change results: UTC time zone."""
+    """Pins the session settings that jobs rely on: the UTC time zone, and small
+    batches for Python workers, whose memory long texts would else exhaust."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark
 
 
@@ -52,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="featureline-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
