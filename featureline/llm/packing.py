@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featureline.llm.joins import broadcast_keys
 from featureline.llm.words import _SPACE, span_hashes, text_slices
 from featureline.session import shared_path
 from featureline.sources.tables import load_table, read_table
@@ -54,7 +55,7 @@ class ByteTokenizer:
     def ids(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text. A text in which other white space or special tokens
         could cross the units is encoded as a whole."""
-        for _, data, offsets in text_slices(column):
+        for _, data, offsets in text_slices(column, 4 << 20):
             space = _SPACE[data]
             start = space.copy()
             start[1:] &= ~space[:-1]
@@ -65,10 +66,10 @@ class ByteTokenizer:
             found = [self.known.get(c) for c in codes.tolist()]
             new = [i for i, ids in enumerate(found) if ids is None]
             ends = np.append(starts[1:], len(data))
-            if len(self.known) > KNOWN_UNITS:
-                self.known.clear()
             for i, ids in zip(new, self.encode([data[starts[k]:ends[k]].tobytes().decode() for k in first[new]])):
-                found[i] = self.known[int(codes[i])] = ids
+                found[i] = ids
+                if len(self.known) < KNOWN_UNITS:
+                    self.known[int(codes[i])] = ids
             flat = np.frombuffer(b"".join(found), "<u4")
             size = np.fromiter(map(len, found), np.int64, len(found)) // 4
             begin, n = (np.cumsum(size) - size)[place], size[place]
@@ -195,8 +196,9 @@ def place_pieces(pieces: DataFrame) -> DataFrame:
                     ranges.append((size, low, used[size], each, first))
             first += n
     before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = counts.select("part", "size", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
-    ranked = pieces.join(shifts, ["part", "size"]).withColumn("_rank", F.col("place") + F.col("_shift"))
+    shifts = load_table(counts.select("part", "size", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift")),
+                        shared_path(spark, "packing", "shifts"))
+    ranked = pieces.join(broadcast_keys(shifts), ["part", "size"]).withColumn("_rank", F.col("place") + F.col("_shift"))
     placed = ranked.join(F.broadcast(spark.createDataFrame(ranges, schema)), "size").where(
         (F.col("_rank") >= F.col("_low")) & (F.col("_rank") < F.col("_high")))
     placed = placed.withColumn("sequence_id", F.col("_first") + F.floor((F.col("_rank") - F.col("_low")) / F.col("_each")))

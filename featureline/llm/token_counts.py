@@ -41,7 +41,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text
         known: dict[int, int] = {}
         for batch in batches:
             n_bytes, n_tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for _, data, offsets in text_slices(batch.column(1)):
+            for _, data, offsets in text_slices(batch.column(1), 4 << 20):
                 words = split_words(data, offsets)
                 codes, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
                 counts = [known.get(c, -1) for c in codes.tolist()]
@@ -49,10 +49,10 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text
                 starts, ends = words.starts[first[new]].tolist(), words.ends[first[new]].tolist()
                 found = tokenizer.encode_batch_fast([data[a:b].tobytes().decode() for a, b in zip(starts, ends)],
                                                     add_special_tokens=False)
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
                 for i, tokens in zip(new, found):
-                    counts[i] = known[int(codes[i])] = len(tokens)
+                    counts[i] = len(tokens)
+                    if len(known) < KNOWN_WORDS:
+                        known[int(codes[i])] = len(tokens)
                 n_bytes.append(np.diff(offsets))
                 n_tokens.append(sums(np.array(counts, np.int64)[place], words.offsets))
             total = np.concatenate(n_tokens)
