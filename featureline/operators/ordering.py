@@ -144,15 +144,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: Sequ
     For n non-null values sorted ascending, quantile p is
     ``v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)])`` with
     ``h = p * (n - 1)``; the same as the exact ``percentile`` aggregate, but
-    the sort is distributed over range buckets instead of one in-memory map
-    of distinct values per group. One row per group; groups without values
+    equal values are counted first, so that a value of many rows is ranked
+    as one, and the sort is distributed over range buckets. One row per group; groups without values
     are absent.
     """
     out_by = list(by)
     by = out_by or ["_g"]
     src = df if out_by else df.withColumn("_g", F.lit(0))
     vals = src.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = rank_within(vals, ["_v"], by, "_r", rows_per_bucket=rows_per_bucket)
+    counted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_total(counted, ["_v"], F.col("_c"), by, "_r", rows_per_bucket=rows_per_bucket)
     counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     pos_cols = []
     for key, p in probs.items():
@@ -161,15 +162,20 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: Sequ
                      (h - F.floor(h)).alias(f"_fr_{key}")]
     positions = counts.select(*by, "_n", *pos_cols)
     joined = _offsets_join(ranked, positions, by)
+
+    def holds(place: str) -> Column:
+        """Whether the copies of this value cover the position."""
+        return (F.col("_r") <= F.col(place)) & (F.col(place) < F.col("_r") + F.col("_c"))
+
     wanted = None
     for key in probs:
-        hit = (F.col("_r") == F.col(f"_lo_{key}")) | (F.col("_r") == F.col(f"_hi_{key}"))
+        hit = holds(f"_lo_{key}") | holds(f"_hi_{key}")
         wanted = hit if wanted is None else (wanted | hit)
     picked = joined.where(wanted)
     aggs = []
     for key in probs:
-        aggs += [F.max(F.when(F.col("_r") == F.col(f"_lo_{key}"), F.col("_v"))).alias(f"_a_{key}"),
-                 F.max(F.when(F.col("_r") == F.col(f"_hi_{key}"), F.col("_v"))).alias(f"_b_{key}"),
+        aggs += [F.max(F.when(holds(f"_lo_{key}"), F.col("_v"))).alias(f"_a_{key}"),
+                 F.max(F.when(holds(f"_hi_{key}"), F.col("_v"))).alias(f"_b_{key}"),
                  F.first(f"_fr_{key}").alias(f"_f_{key}")]
     grouped = picked.groupBy(*by).agg(*aggs)
     outs = [(F.col(f"_a_{k}") + F.col(f"_f_{k}") * (F.col(f"_b_{k}") - F.col(f"_a_{k}"))).alias(k)

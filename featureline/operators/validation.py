@@ -76,7 +76,7 @@ def profile(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
         *by, "feature", "kind", F.col("count").cast("long").alias("count"),
         (1 - F.col("count") / F.col("_rows")).alias("missing"),
         "mean", "std", "min", "median", "max",
-        F.when(numeric_kind, F.col("_zeros") / F.col("count")).alias("zeros"),
+        F.when(numeric_kind, F.try_divide("_zeros", "count")).alias("zeros"),
         F.when(~numeric_kind, F.coalesce(F.col("unique"), F.lit(0))).cast("long").alias("unique"),
         F.when(~numeric_kind, F.col("avg_length")).alias("avg_length"),
         F.col("_top.txt").alias("top"), F.col("_top._n").cast("long").alias("top_count"))

@@ -18,7 +18,7 @@ def accel_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "accel_lines")
 
 
-def decode_fields(text: Column) -> tuple[Column, dict[str, Column]]:
+def decode_fields(text: Column, empty_text: bool = False) -> tuple[Column, dict[str, Column]]:
     """(all fields decode, decoded fields) of a comma-separated record."""
     parts = F.split(text, ",")
     decoded = {}
@@ -26,7 +26,7 @@ def decode_fields(text: Column) -> tuple[Column, dict[str, Column]]:
     for i, (name, kind) in enumerate(FIELDS):
         raw = parts.getItem(i)
         value = raw if kind == "string" else raw.try_cast(kind)
-        good = (raw != "") if kind == "string" else value.isNotNull()
+        good = (F.lit(empty_text) | (raw != "")) if kind == "string" else value.isNotNull()
         decoded[name] = value
         ok = good if ok is None else (ok & good)
     return ok, decoded
@@ -91,7 +91,7 @@ def accel_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     exact repeated lines of a file counted once, and the rejected lines."""
     text = F.regexp_replace(F.col("line"), ",?;$", "")
     six = F.size(F.split(text, ",")) == 6
-    ok, decoded = decode_fields(text)
+    ok, decoded = decode_fields(text, empty_text=True)
     reason = F.when(~six, "field_count").when(~ok, "bad_value")
     tagged = df.dropDuplicates(["file_name", "line"]).select("file_name", "line_no", "line", reason.alias("reason"),
                                                              *[v.alias(k) for k, v in decoded.items()])

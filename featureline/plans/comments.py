@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IDF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -423,7 +423,7 @@ def spam_weak_labeling_job(spark: SparkSession, root: str) -> DataFrame:
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}_]{2,}", gaps=False,
                        toLowercase=True),
-        CountVectorizer(inputCol="words", outputCol="tf", minDF=1.0, vocabSize=1 << 16),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="train_label", weightCol="weight", regParam=0.01,
                            maxIter=100),

@@ -19,6 +19,9 @@ ADDRESS_FIELDS = ["status", "address", "city", "state", "zip", "numberOfYears"]
 PEOPLE_COLUMNS = ["file_name", "line_no", "id", "first_name", "last_name", "dob", "addresses"]
 
 
+NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+
+
 def landing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_json")
 
@@ -28,9 +31,17 @@ def table_file(file_name, table: str) -> Column:
     return F.col(file_name).rlike(f"{table}[_-]") if isinstance(file_name, str) else file_name.rlike(f"{table}[_-]")
 
 
-def is_json_object(line) -> Column:
+def json_object(line) -> Column:
+    """The JSON object that makes up the whole line, else null. Read as the only
+    element of a list, an object with anything before or after it is no JSON."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.from_json(c, "map<string,string>").isNotNull()
+    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    first, second = (F.try_variant_get(listed, f"$[{i}]", "variant") for i in (0, 1))
+    return F.when(F.schema_of_variant(first).startswith("OBJECT") & second.isNull(), first)
+
+
+def is_json_object(line) -> Column:
+    return json_object(line).isNotNull()
 
 
 def parse_people(df: DataFrame) -> DataFrame:
@@ -38,8 +49,10 @@ def parse_people(df: DataFrame) -> DataFrame:
     outside the schema are ignored and a value of the wrong type becomes
     null; a line that is not a JSON object is left out."""
     people = df.where(table_file("file_name", "people") & is_json_object("line"))
-    parsed = people.select("file_name", "line_no", F.from_json("line", PEOPLE_SCHEMA).alias("p"))
-    return parsed.select("file_name", "line_no", "p.*")
+    parsed = people.select("file_name", "line_no", "line", F.from_json("line", PEOPLE_SCHEMA).alias("p"))
+    named = {f: F.when(F.schema_of_variant(F.try_variant_get(json_object("line"), f"$.{f}", "variant")) == "STRING", F.col(f))
+             for f in ("first_name", "last_name")}
+    return parsed.select("file_name", "line_no", "line", "p.*").withColumns(named).drop("line")
 
 
 def rejected_people(df: DataFrame) -> DataFrame:
@@ -66,12 +79,11 @@ def validate_requests(df: DataFrame, n_features: int = 4) -> DataFrame:
     """accepted, reason and features of each prediction-request line.
     Reasons, checked in order: invalid_json, missing_features, non_numeric,
     wrong_length."""
-    raw = F.get_json_object("line", "$.features")
-    as_list = raw.startswith("[") & F.json_array_length(raw).isNotNull()
-    numbers = F.from_json(raw, "array<double>")
-    numeric = numbers.isNotNull() & F.forall(numbers, lambda x: x.isNotNull())
+    items = F.try_variant_get(json_object("line"), "$.features", "array<variant>")
+    numbers = F.transform(items, lambda x: F.when(F.schema_of_variant(x).rlike(NUMBER), F.try_variant_get(x, "$", "double")))
+    numeric = F.forall(numbers, lambda x: x.isNotNull())
     reason = (F.when(~is_json_object("line"), "invalid_json")
-              .when(raw.isNull() | ~as_list, "missing_features")
+              .when(items.isNull(), "missing_features")
               .when(~numeric, "non_numeric")
               .when(F.size(numbers) != n_features, "wrong_length"))
     out = df.select("file_name", "line_no", reason.alias("reason"), numbers.alias("_f"))

@@ -65,7 +65,7 @@ def weather_split_temporal(spark: SparkSession, root: str) -> DataFrame:
     df = with_time(weather(spark, root)).where(F.col("ts").isNotNull()).select("station_id", "ts")
     counts = df.groupBy("station_id").agg(F.count(F.lit(1)).alias("m"))
     ranked = rank_within(df, ["ts"], ["station_id"], "_r").join(counts, "station_id")
-    n = F.floor(F.col("m") * 0.7)
+    n = F.expr("7 * m div 10")
     bounds = ranked.groupBy("station_id").agg(F.max(F.when(F.col("_r") == n - 1, F.col("ts"))).alias("boundary"))
     sides = df.join(bounds, "station_id").groupBy("station_id", "boundary").agg(
         F.count_if(F.col("ts") <= F.col("boundary")).alias("n_train"),
@@ -95,10 +95,10 @@ def forecast_windows(df: DataFrame, series: str, order: str, features: list[str]
     Rows are numbered within (series, split); the rows of one window share
     ``index mod stride``, so within a (series, split, phase) partition the
     window is simply the next history + horizon rows: one sliding frame,
-    no self-join.
+    no self-join. Rows at one time are ordered by their features.
     """
     span = history + horizon
-    ranked = rank_within(df, [order], [series, split], "_i")
+    ranked = rank_within(df, [order, *features], [series, split], "_i")
     phase = ranked.withColumn("_phase", F.pmod(F.col("_i"), F.lit(stride)))
     vec = F.array(*[F.col(c).cast("double") for c in features])
     has_null = F.exists(vec, lambda x: x.isNull()) | F.col(target).isNull()
@@ -121,7 +121,7 @@ def weather_forecast_examples(spark: SparkSession, root: str, history: int = 120
     df = with_features(with_time(weather(spark, root)).where(F.col("ts").isNotNull()).dropDuplicates())
     counts = df.groupBy("station_id").agg(F.count(F.lit(1)).alias("_m"))
     ranked = rank_within(df, ["ts", *MEASURES], ["station_id"], "_r").join(counts, "station_id")
-    split = F.when(F.col("_r") < F.floor(F.col("_m") * 0.7), "train").otherwise("test")
+    split = F.when(F.col("_r") < F.expr("7 * _m div 10"), "train").otherwise("test")
     rows = ranked.withColumn("split", split)
     train = rows.where(F.col("split") == "train")
     stats = train.agg(*[x for c in FEATURES for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))])

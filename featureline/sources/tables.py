@@ -20,19 +20,13 @@ def write_partitioned(df: DataFrame, path: str, ts: str, partition_col: str = "s
                       cluster_by: Sequence[str] = (), max_records_per_file: int = 2_000_000) -> str:
     """Writes ``df`` partitioned by the UTC date of ``ts``.
 
-    Rows are range-partitioned on (date, cluster keys) before the write, so
-    each task writes a few contiguous dates instead of every task writing a
-    small file into every date directory. With ``cluster_by``, rows are also
+    Rows are rebalanced by date before the write: a task writes few dates, and
+    adaptive execution splits large dates and joins small ones. With ``cluster_by``, rows are also
     sorted by those keys inside each file, which tightens the Parquet min/max
     statistics that filters on them skip by.
     """
     dated = df.withColumn(partition_col, F.to_date(F.col(ts)))
-    keys = [partition_col, *cluster_by]
-    n = df.sparkSession.sparkContext.defaultParallelism
-    # A row hash as the last range key splits a hot date over several tasks.
-    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    laid = (dated.repartitionByRange(max(1, n), *[F.col(k) for k in keys], spread)
-            .sortWithinPartitions(*keys))
+    laid = dated.hint("rebalance", F.col(partition_col)).sortWithinPartitions(partition_col, *cluster_by)
     (laid.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(partition_col).parquet(path))
     return path

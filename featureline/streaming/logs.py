@@ -1,6 +1,6 @@
-"""Log files followed as a stream: lines parsed with the batch parser,
-repeated reads dropped within a watermark, and records routed to one table
-per log type."""
+"""Log files followed as a stream: lines parsed with the batch parser, lines
+read again dropped however late they come, and records routed to one table per
+log type."""
 
 from __future__ import annotations
 
@@ -14,30 +14,31 @@ ROUTED_COLUMNS = ["source", "offset", "log_type", "parsed", "log_timestamp", "lo
                   "drift", "batch_count", "sample_index", "drift_type"]
 
 
-def parse_stream(lines: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """Parsed records of a stream of (source, offset, line, arrival_time).
-    A line read twice is dropped when it arrives within ``dedup_delay`` of
-    its first read; the dedup state is bounded by that delay."""
-    timed = lines.withColumn("_arrival", F.col("arrival_time").cast("timestamp"))
-    distinct = timed.withWatermark("_arrival", dedup_delay).dropDuplicatesWithinWatermark(["source", "offset"])
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Parsed records of (source, offset, line) rows; drift is false unless the
+    message reports it."""
     fields = parse_log_line("line")
-    parsed = distinct.select("source", "offset", *[v.alias(k) for k, v in fields.items()])
+    parsed = lines.select("source", "offset", *[v.alias(k) for k, v in fields.items()])
     metrics = log_metrics("log_message", "parsed")
     out = parsed.select("*", *[v.alias(k) for k, v in metrics.items() if k not in ("fpr", "fnr")])
-    return out.withColumn("log_type", log_type("source")).select(*ROUTED_COLUMNS)
+    return out.withColumns({"log_type": log_type("source"), "drift": F.coalesce("drift", F.lit(False))}).select(
+        *ROUTED_COLUMNS)
 
 
 def route_logs(spark: SparkSession, lines: DataFrame, tables_root: str, checkpoint: str) -> DataFrame:
-    """Appends training, drift and serving records to their own tables
-    (``log_type=<type>`` folders of one file sink, exactly-once through the
-    checkpoint), processes what has arrived, and returns all routed rows."""
-    query = (parse_stream(lines).writeStream.format("parquet").outputMode("append")
-             .partitionBy("log_type").option("path", tables_root).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    """Appends training, drift and serving records to their own tables, processes
+    what has arrived, and returns all routed rows. Each batch leaves out lines that
+    earlier batches stored and owns a ``batch=<n>/log_type=<type>`` folder, which a
+    repeated batch replaces, so every line is stored once."""
+
+    def store(batch: DataFrame, number: int) -> None:
+        new = parse_records(batch.dropDuplicates(["source", "offset"]))
+        if number > 0:
+            earlier = batch.sparkSession.read.schema(new.schema.add("batch", "long")).parquet(tables_root)
+            new = new.join(earlier.where(F.col("batch") < number), ["source", "offset"], "left_anti")
+        new.select(*ROUTED_COLUMNS).write.mode("overwrite").partitionBy("log_type").parquet(f"{tables_root}/batch={number}")
+
+    run_until_caught_up(lines.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+                        .trigger(availableNow=True).start())
     return spark.read.parquet(tables_root).select(*ROUTED_COLUMNS)
 
-
-def routed_table(spark: SparkSession, tables_root: str, kind: str) -> DataFrame:
-    """The records routed to one log type's table."""
-    return spark.read.parquet(f"{tables_root.rstrip('/')}/log_type={kind}")
