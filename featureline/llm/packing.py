@@ -47,11 +47,32 @@ class ByteTokenizer:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         special = [re.escape(t["content"].encode()) for t in json.loads(tokenizer_json)["added_tokens"]]
         self.whole = re.compile(b"|".join([OTHER_SPACE, *special]))
+        vocabulary = self.tokenizer.get_vocab()
+        # Byte-level vocabularies write the bytes 0 to 32 as the characters from U+0100.
+        spaces = tuple(chr(256 + b) for b in np.flatnonzero(_SPACE))
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(spaces)]] = True
         self.known: dict[int, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_units(self, units: list[bytes]) -> list[bytes]:
+        """The ids of each unit. Those that open with their only white space are encoded
+        a thousand at a time, as one text that is cut before every such opening."""
+        found: list[bytes] = [b""] * len(units)
+        opening = [not u[:1].strip() and u[1:2].strip() != b"" for u in units]
+        plain, other = ([i for i, o in enumerate(opening) if o == kind] for kind in (True, False))
+        for i, ids in zip(other, self.encode([units[i].decode() for i in other])):
+            found[i] = ids
+        for low in range(0, len(plain), 1000):
+            own = plain[low:low + 1000]
+            ids = self.encode([b"".join([units[i] for i in own]).decode()])[0]
+            bounds = [*(np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")]) * 4).tolist(), len(ids)]
+            for i, a, b in zip(own, bounds[:-1], bounds[1:]):
+                found[i] = ids[a:b]
+        return found
+
     def ids(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text. A text in which other white space or special tokens
         could cross the units is encoded as a whole."""
@@ -66,7 +87,9 @@ class ByteTokenizer:
             found = [self.known.get(c) for c in codes.tolist()]
             new = [i for i, ids in enumerate(found) if ids is None]
             ends = np.append(starts[1:], len(data))
-            for i, ids in zip(new, self.encode([data[starts[k]:ends[k]].tobytes().decode() for k in first[new]])):
+            text = data.tobytes()
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+            for i, ids in zip(new, self.encode_units([text[a:b] for a, b in spans])):
                 found[i] = ids
                 if len(self.known) < KNOWN_UNITS:
                     self.known[int(codes[i])] = ids
@@ -79,8 +102,8 @@ class ByteTokenizer:
             whole = {int(np.searchsorted(offsets, m.start(), "right")) - 1 for m in self.whole.finditer(data)}
             for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                 if i in whole:
-                    text = data[offsets[i]:offsets[i + 1]].tobytes().decode()
-                    yield np.frombuffer(self.encode([text])[0], "<u4")
+                    whole_text = text[offsets[i]:offsets[i + 1]].decode()
+                    yield np.frombuffer(self.encode([whole_text])[0], "<u4")
                 else:
                     yield ids[a:b]
 

@@ -104,6 +104,14 @@ def test_units_encode_like_whole_texts(text):
     assert list(next(own.ids(pa.array([text])))) == own.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_units_of_many_texts_encode_like_whole_texts():
+    gaps = [" ", " ", " ", "  ", "\n", " \t", "\r\n", "\u3000 "]
+    texts = ["".join(w + DRAW.choice(gaps) for w in DRAW.choice([*WORDS, "don't", "'s", "é…", "12.5%"], 300)) for _ in range(20)]
+    own = packing.ByteTokenizer(packing.read_tokenizer())
+    for ids, text in zip(own.ids(pa.array(texts)), texts, strict=True):
+        assert list(ids) == own.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_counts_match_the_tokenizer(documents):
     from tokenizers import Tokenizer
 
