@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureline.operators.ordering import _offsets_join, exact_quantiles, running_total
+from featureline.operators.ordering import exact_quantiles, running_total
 
 
 def _c(col) -> Column:
@@ -61,7 +61,7 @@ def rank_groups(df: DataFrame, key: str, count_col: str, count_name: str = "tota
     levels = counts.groupBy(count_name).agg(F.count(F.lit(1)).alias("_m"))
     before = running_total(levels, [(count_name, False)], F.col("_m"), name="_before")
     ranks = before.select(count_name, (F.col("_before") + 1).cast("int").alias(rank_name))
-    return (_offsets_join(counts, ranks, [count_name])
+    return (counts.join(ranks, [count_name], "left")
             .select(key, count_name, rank_name).orderBy(rank_name, key))
 
 
@@ -147,7 +147,7 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = q.select(*keys, (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"),
                       (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"))
-    flagged = _offsets_join(long, fences, keys)
+    flagged = long.join(fences, keys, "left")
     inside = F.col("value").between(F.col("_lo"), F.col("_hi"))
     # Values below the low whisker are exactly those below the low fence
     # (and likewise above), so one pass gives whiskers and outliers.

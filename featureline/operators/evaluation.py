@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureline.operators.ordering import BROADCAST_ROWS, exact_quantiles, running_total
+from featureline.operators.ordering import exact_quantiles, running_total
 
 
 def _c(col) -> Column:

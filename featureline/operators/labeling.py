@@ -13,7 +13,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureline.operators.ordering import BROADCAST_ROWS
 
 ABSTAIN = -1
 MAX_PATTERNS = 200_000
@@ -140,8 +139,7 @@ def label_model(df: DataFrame, votes: str = "votes", classes: int = 2, tol: floa
     post = _dawid_skene(patterns, counts, classes, [ABSTAIN, *range(classes)], tol, max_rounds)
     table = df.sparkSession.createDataFrame(
         [(list(map(int, p)), float(q)) for p, q in zip(patterns, post[:, 1])], f"{votes} array<int>, prob_1 double")
-    side = F.broadcast(table) if n_patterns <= BROADCAST_ROWS else table
-    return df.join(side, votes, "left")
+    return df.join(table, votes, "left")
 
 
 def slice_scores(df: DataFrame, slices: dict[str, Column], label: str, pred: str) -> DataFrame:

@@ -1,14 +1,11 @@
 """Scalable positional primitives: ranks, running sums and exact quantiles.
 
 Spark has no cheap global row number: ``row_number()`` over a window without a
-partition sends every row to one task. These helpers cut the ordering key
-into contiguous range buckets at literal cut points taken from a bounded
-sample, number rows inside each (bucket, group) partition, and add the counts
-of earlier buckets from a small offsets table. The cut points are computed once
-on the driver and frozen into the plan, so a recomputed task after an executor
-loss sees exactly the same buckets. Because the cut points are taken over the
-composite key ``(group..., order...)``, a hot group is split over many buckets
-instead of landing in one task.
+partition sends every row to one task. These helpers sort a large table into
+ranges of the key ``(group..., order...)``, as many as its rows need, store it with
+the number of each row's range, number rows inside each (range, group), and add
+the totals of earlier ranges from a small table. A hot group is spread over many
+ranges, and stored ranges stay the same when a lost task is repeated.
 """
 
 from __future__ import annotations
@@ -19,10 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1024
-BROADCAST_ROWS = 200_000
-SAMPLE_PER_BUCKET = 32
+from featureline.session import shared_path
+from featureline.sources.tables import load_table
+
+ROWS_PER_BUCKET = 4_000_000
 
 
 def _spec(order: Sequence) -> list[tuple[str, bool]]:
@@ -39,63 +36,9 @@ def _sort_exprs(spec: list[tuple[str, bool]]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last() for c, asc in spec]
 
 
-def _before(spec: list[tuple[str, bool]], cut: tuple, types: dict) -> Column:
-    """True when the row's key sorts strictly before the literal cut key."""
-    expr = None
-    for (name, asc), value in reversed(list(zip(spec, cut))):
-        col = F.col(name)
-        lit = F.lit(value).cast(types[name])
-        if value is None:
-            less = F.lit(False) if asc else col.isNotNull()
-            equal = col.isNull()
-        else:
-            less = (col.isNull() | (col < lit)) if asc else (col > lit)
-            equal = col.isNotNull() & (col == lit)
-        expr = less if expr is None else (less | (equal & expr))
-    return F.coalesce(expr, F.lit(False))
-
-
-def _bucket_tree(spec, cuts: list[tuple], types: dict, lo: int, hi: int) -> Column:
-    """Binary search over the cut keys: bucket index in [lo, hi]."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(_before(spec, cuts[mid - 1], types),
-                  _bucket_tree(spec, cuts, types, lo, mid - 1)).otherwise(
-        _bucket_tree(spec, cuts, types, mid, hi))
-
-
-def _with_buckets(df: DataFrame, spec, n: int, rows_per_bucket: int,
-                  max_buckets: int) -> tuple[DataFrame, bool]:
-    buckets = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets == 1:
-        return df.withColumn("_bucket", F.lit(0)), False
-    cols = [c for c, _ in spec]
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
-    sample = (df.select(*cols).sample(False, fraction, seed=17)
-              .orderBy(*_sort_exprs(spec)).collect())
-    if len(sample) < 2:
-        return df.withColumn("_bucket", F.lit(0)), False
-    picks = []
-    for i in range(1, buckets):
-        row = tuple(sample[min(len(sample) - 1, (i * len(sample)) // buckets)])
-        if not picks or picks[-1] != row:
-            picks.append(row)
-    types = {f.name: f.dataType for f in df.schema.fields if f.name in cols}
-    tree = _bucket_tree(spec, picks, types, 0, len(picks))
-    return df.withColumn("_bucket", tree), True
-
-
-def _offsets_join(df: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
-    size = offsets.count()
-    side = F.broadcast(offsets) if size <= BROADCAST_ROWS else offsets
-    return df.join(side, on=keys, how="left")
-
-
 def running_total(df: DataFrame, order: Sequence, value: Column | None = None,
                   by: Sequence[str] = (), name: str = "_running", inclusive: bool = False,
-                  rows_per_bucket: int = ROWS_PER_BUCKET,
-                  max_buckets: int = MAX_BUCKETS) -> DataFrame:
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Adds the running sum of ``value`` (default 1) within ``by`` in ``order``.
 
     ``order`` must make rows unique within a group for the result to be
@@ -107,29 +50,33 @@ def running_total(df: DataFrame, order: Sequence, value: Column | None = None,
     spec = [(c, True) for c in by] + spec_order
     val = F.lit(1).cast("long") if value is None else value
     base = df.withColumn("_value", val)
-    n = base.count()
-    bucketed, split = _with_buckets(base, spec, n, rows_per_bucket, max_buckets)
+    buckets = math.ceil(base.count() / rows_per_bucket)
+    if buckets > 1:
+        ranges = base.repartitionByRange(buckets, *_sort_exprs(spec)).withColumn("_bucket", F.spark_partition_id())
+        bucketed = load_table(ranges, shared_path(df.sparkSession, "ordered"))
+    else:
+        bucketed = base.withColumn("_bucket", F.lit(0))
     frame_end = Window.currentRow if inclusive else -1
     part = ["_bucket"] + by
     w = (Window.partitionBy(*part).orderBy(*_sort_exprs(spec_order))
          .rowsBetween(Window.unboundedPreceding, frame_end))
     local = F.coalesce(F.sum("_value").over(w), F.lit(0))
-    if not split:
+    if buckets <= 1:
         return bucketed.withColumn(name, local).drop("_value", "_bucket")
     totals = bucketed.groupBy(*part).agg(F.sum("_value").alias("_total"))
     wb = (Window.partitionBy(*by).orderBy("_bucket")
           .rowsBetween(Window.unboundedPreceding, -1)) if by else (
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*part, F.coalesce(F.sum("_total").over(wb), F.lit(0)).alias("_offset"))
-    joined = _offsets_join(bucketed, offsets, part)
+    joined = bucketed.join(offsets, part, "left")
     return (joined.withColumn(name, F.col("_offset") + local)
             .drop("_value", "_bucket", "_offset"))
 
 
 def rank_within(df: DataFrame, order: Sequence, by: Sequence[str] = (), name: str = "_rank",
-                rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """0-based position of each row in ``order`` within its ``by`` group."""
-    return running_total(df, order, None, by, name, False, rows_per_bucket, max_buckets)
+    return running_total(df, order, None, by, name, False, rows_per_bucket)
 
 
 def row_index(df: DataFrame, order: Sequence, name: str = "row_index", **kw) -> DataFrame:
@@ -161,7 +108,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: Sequ
         pos_cols += [F.floor(h).cast("long").alias(f"_lo_{key}"), F.ceil(h).cast("long").alias(f"_hi_{key}"),
                      (h - F.floor(h)).alias(f"_fr_{key}")]
     positions = counts.select(*by, "_n", *pos_cols)
-    joined = _offsets_join(ranked, positions, by)
+    joined = ranked.join(positions, by, "left")
 
     def holds(place: str) -> Column:
         """Whether the copies of this value cover the position."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureline.functions.hashing import uniform
-from featureline.operators.ordering import BROADCAST_ROWS, rank_within, row_index
+from featureline.operators.ordering import rank_within, row_index
 
 
 def split_random(df: DataFrame, key: str, weights: dict[str, float], seed: int = 42,

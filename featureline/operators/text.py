@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureline.operators.ordering import BROADCAST_ROWS, ROWS_PER_BUCKET, running_total
+from featureline.operators.ordering import ROWS_PER_BUCKET, running_total
 
 WORD_TOKEN = r"[\p{L}\p{N}_]{2,}"
 LETTER_RUN = r"\p{L}+"
@@ -58,11 +58,8 @@ def bag_counts(df: DataFrame, key: str, terms: Column, name: str = "ngram") -> D
 
 
 def restrict_to(bag: DataFrame, vocabulary: DataFrame, term: str) -> DataFrame:
-    """Keeps terms present in ``vocabulary`` (a one-column frame of terms);
-    the vocabulary is broadcast only when its counted size allows it."""
-    size = vocabulary.count()
-    vocab = F.broadcast(vocabulary) if size <= BROADCAST_ROWS else vocabulary
-    return bag.join(vocab, term, "left_semi").select(*bag.columns)
+    """Keeps terms present in ``vocabulary`` (a one-column frame of terms)."""
+    return bag.join(vocabulary, term, "left_semi").select(*bag.columns)
 
 
 def tfidf(bag: DataFrame, key: str, term: str, train_keys: DataFrame, max_features: int) -> DataFrame:
@@ -101,7 +98,7 @@ def pack_blocks(docs: DataFrame, order: list[str], ids: str, block: int, by: lis
 
     A document's start offset is the running total of the lengths before it
     (a bucketed prefix sum), so block b takes positions [b·block, (b+1)·block).
-    Each document emits one slice per block it touches and blocks are
+    Each document is cut into one slice per block it touches and blocks are
     assembled by grouping those slices: no task ever holds more than one
     block's tokens, and the sequential buffer of a streaming packer becomes
     a parallel job. Returns (by..., block, input_ids, n_tokens) and keeps the
@@ -113,11 +110,13 @@ def pack_blocks(docs: DataFrame, order: list[str], ids: str, block: int, by: lis
     offsets = running_total(sized, order, F.col("_len"), by=by, name="_start", rows_per_bucket=rows_per_bucket)
     first = F.floor(F.col("_start") / block)
     last = F.floor((F.col("_start") + F.col("_len") - 1) / block)
-    pieces = offsets.select(*by, "_start", ids, "_len", F.explode(F.sequence(first, last)).alias("block"))
-    lo = F.greatest(F.col("block") * block, F.col("_start"))
-    hi = F.least((F.col("block") + 1) * block, F.col("_start") + F.col("_len"))
-    sliced = pieces.select(*by, "block", lo.alias("_lo"),
-                           F.slice(ids, (lo - F.col("_start") + 1).cast("int"), (hi - lo).cast("int")).alias("_ids"))
+
+    def cut(b: Column) -> Column:
+        lo = F.greatest(b * block, F.col("_start"))
+        hi = F.least((b + 1) * block, F.col("_start") + F.col("_len"))
+        own = F.slice(ids, (lo - F.col("_start") + 1).cast("int"), (hi - lo).cast("int"))
+        return F.struct(b.alias("block"), lo.alias("_lo"), own.alias("_ids"))
+    sliced = offsets.select(*by, F.inline(F.transform(F.sequence(first, last), cut)))
     blocks = sliced.groupBy(*by, "block").agg(F.sort_array(F.collect_list(F.struct("_lo", "_ids"))).alias("_parts"))
     out = blocks.select(*by, F.col("block").cast("long").alias("block"),
                         F.flatten(F.transform("_parts", lambda p: p["_ids"])).alias("input_ids"))

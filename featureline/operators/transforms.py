@@ -3,8 +3,7 @@
 Each transform is fitted with aggregates on a training frame and applied as a
 lazy projection; applying never recomputes statistics. Fitted constants are
 small and live in a JSON document; vocabularies, which grow with the data,
-live in their own Parquet tables and are joined (broadcast only when their
-counted size allows it).
+live in their own Parquet tables and are joined.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.functions.hashing import hash_bucket
-from featureline.operators.ordering import BROADCAST_ROWS, rank_within, running_total
+from featureline.operators.ordering import rank_within, running_total
 from featureline.session import shared_path
 
 
@@ -107,7 +106,6 @@ def apply_vocabulary(df: DataFrame, col: str, vocab: DataFrame, out: str,
     vocabulary) for unseen values; null for null."""
     size = vocab.count()
     side = vocab.select(F.col("value").alias(f"_v_{out}"), F.col("index").alias(f"_i_{out}"))
-    side = F.broadcast(side) if size <= BROADCAST_ROWS else side
     joined = df.join(side, F.col(col) == F.col(f"_v_{out}"), "left")
     unseen = (F.lit(size) + hash_bucket(F.col(col), oov_buckets)) if oov_buckets else F.lit(-1)
     idx = F.when(F.col(col).isNull(), F.lit(None)).when(F.col(f"_i_{out}").isNull(), unseen).otherwise(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureline.operators.ordering import BROADCAST_ROWS, exact_quantiles
+from featureline.operators.ordering import exact_quantiles
 
 NUMERIC = "numeric"
 CATEGORICAL = "categorical"
@@ -46,10 +46,6 @@ def long_form(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
         *keep, "s.feature", "s.kind", "s.num", "s.txt")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def profile(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
             by: Sequence[str] = ()) -> DataFrame:
     """Per-feature statistics. Numeric: count, missing share, mean, population
@@ -200,7 +196,7 @@ def _feature_checks(df: DataFrame, expectations: DataFrame) -> DataFrame:
     categorical = [r["feature"] for r in rows if r["type"] == "STRING" and r["feature"] in present]
     long = long_form(df, numeric, categorical)
     domain_rows = exp.select("feature", F.explode("domain").alias("txt")).withColumn("_in", F.lit(True))
-    marked = long.join(_small(domain_rows), ["feature", "txt"], "left")
+    marked = long.join(domain_rows, ["feature", "txt"], "left")
     ranged = marked.join(F.broadcast(exp.select("feature", "min_value", "max_value", "domain")), "feature", "left")
     value = F.coalesce(F.col("num").cast("string"), F.col("txt"))
     outside = F.col("txt").isNotNull() & F.col("domain").isNotNull() & F.col("_in").isNull()

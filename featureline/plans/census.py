@@ -344,15 +344,15 @@ CENSUS_COMPARE_PROFILES_SQL = _compare_sql()
 
 # ---------------------------------------------------------------- expectations and validation
 def _train_expectations(spark: SparkSession, root: str) -> DataFrame:
-    return infer_expectations(split_of(cleaned(spark, root), "train"), NUMERIC_FEATURES, STRING_FEATURES)
+    """Expectations of cleaned train rows, inferred once, stored and read again."""
+    inferred = infer_expectations(split_of(cleaned(spark, root), "train"), NUMERIC_FEATURES, STRING_FEATURES)
+    return load_expectations(spark, save_expectations(inferred, shared_path(spark, "census_expectations")))
 
 
 def census_infer_expectations(spark: SparkSession, root: str) -> DataFrame:
     """Type, presence and string domain per feature from cleaned train rows,
     saved and reloaded unchanged."""
-    path = save_expectations(_train_expectations(spark, root), shared_path(spark, "census_expectations"))
-    return load_expectations(spark, path).select("feature", "type", "required", "min_fraction", "min_count",
-                                                 "domain")
+    return _train_expectations(spark, root).select("feature", "type", "required", "min_fraction", "min_count", "domain")
 
 
 def _expect_sql() -> str:

@@ -15,7 +15,6 @@ from featureline.operators.aggregates import word_count
 from featureline.operators.augment import augment, replace_names, replace_synonym, swap_adjectives
 from featureline.operators.labeling import (apply_lfs, keyword_rule, label_model, lexicon_scores, lf_summary,
                                             majority_vote, slice_scores, vote_counts, vote_histogram)
-from featureline.operators.ordering import BROADCAST_ROWS
 from featureline.operators.splits import split_by_group
 from featureline.operators.text import (LETTER_RUN, WORD_TOKEN, bag_counts, md5_token_ids, ngrams, pad_truncate,
                                         regex_tokens, restrict_to, tfidf, token_count, whitespace_tokens)
@@ -229,8 +228,7 @@ def comment_person_tags(spark: SparkSession, root: str) -> DataFrame:
                                                 lambda t: F.regexp_replace(t, r"^[^\p{L}]+|[^\p{L}]+$", ""))
                       .alias("toks"))
     lexicon = name_lexicon(df)
-    side = F.broadcast(lexicon) if lexicon.count() <= BROADCAST_ROWS else lexicon
-    found = (words.select("comment_id", F.posexplode("toks").alias("pos", "token")).join(side, "token")
+    found = (words.select("comment_id", F.posexplode("toks").alias("pos", "token")).join(lexicon, "token")
              .groupBy("comment_id").agg(F.sort_array(F.collect_list(F.struct("pos", "token"))).alias("_p")))
     out = words.join(found, "comment_id", "left").select(
         "comment_id", F.size("toks").cast("int").alias("n_tokens"),
@@ -286,8 +284,7 @@ def names_by_text(df: DataFrame) -> DataFrame:
     toks = texts.select("text", F.explode(F.transform(whitespace_tokens("text", lower=True), lambda t: F.regexp_replace(
         t, r"^[^\p{L}]+|[^\p{L}]+$", ""))).alias("token"))
     lexicon = name_lexicon(df)
-    side = F.broadcast(lexicon) if lexicon.count() <= BROADCAST_ROWS else lexicon
-    return toks.join(side, "token").groupBy("text").agg(F.array_sort(F.collect_set("token")).alias("_names"))
+    return toks.join(lexicon, "token").groupBy("text").agg(F.array_sort(F.collect_set("token")).alias("_names"))
 
 
 def comment_augment(spark: SparkSession, root: str) -> DataFrame:
@@ -297,8 +294,7 @@ def comment_augment(spark: SparkSession, root: str) -> DataFrame:
     nothing to change is dropped; labels carry over unchanged."""
     df = comments(spark, root)
     found = names_by_text(df)
-    side = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
-    tagged = df.join(side, "text", "left")
+    tagged = df.join(found, "text", "left")
     transforms = [replace_names("_names", replacement_names(df)), swap_adjectives(AUGMENT_ADJECTIVES),
                   replace_synonym(AUGMENT_SYNONYMS)]
     out = augment(tagged, "comment_id", "text", transforms, n=2, length=2)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureline.operators.ordering import BROADCAST_ROWS, rank_within
+from featureline.operators.ordering import rank_within
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None, header: bool = True,
@@ -31,28 +31,26 @@ def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None =
 
 def read_lines(spark: SparkSession, path: str, skip_header: bool = False) -> DataFrame:
     """One row per line over all matching files, with the file each came
-    from; ``skip_header`` drops the first line of every file. Header lines are
-    dropped by the CSV reader, which does it per file split, so large files
-    are still read in parallel; its separator and quote are characters that
-    text lines do not contain, so every line is one field."""
-    if not skip_header:
-        return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_path"))
-    df = (spark.read.option("header", "true").option("sep", "\u0001").option("quote", "\u0000")
-          .option("escape", "\u0000").option("ignoreLeadingWhiteSpace", "false")
-          .option("ignoreTrailingWhiteSpace", "false").schema("value string").csv(path))
-    return df.select(F.coalesce("value", F.lit("")).alias("value"), F.col("_metadata.file_path").alias("file_path"))
+    from; ``skip_header`` drops the first line of every file: the first one
+    read of the split that begins the file, so that large files are still read
+    in parallel."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_path"),
+                                         F.col("_metadata.file_block_start").alias("_block"),
+                                         F.monotonically_increasing_id().alias("_at"))
+    if skip_header:
+        headers = lines.where("_block = 0").groupBy("file_path").agg(F.min("_at").alias("_at"))
+        lines = lines.join(headers, ["file_path", "_at"], "left_anti")
+    return lines.select("value", "file_path")
 
 
 def read_tagged_files(spark: SparkSession, path: str, reader=None) -> DataFrame:
     """Rows of every file with ``file_number``: the 1-based position of the
-    file in name order. The file list is small; it is ranked once and joined
-    back (broadcast after its size is checked)."""
+    file in name order. The file list is ranked once and joined back."""
     df = reader(path) if reader is not None else spark.read.option("header", "true").csv(path)
     tagged = df.withColumn("file_path", F.col("_metadata.file_path"))
     files = rank_within(tagged.select("file_path").distinct(), ["file_path"], name="_r")
     ranked = files.select("file_path", (F.col("_r") + 1).cast("int").alias("file_number"))
-    side = F.broadcast(ranked) if ranked.count() <= BROADCAST_ROWS else ranked
-    return tagged.join(side, "file_path")
+    return tagged.join(ranked, "file_path")
 
 
 def schema_from_spec(spec: Sequence[dict]) -> T.StructType:

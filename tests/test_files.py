@@ -38,11 +38,12 @@ def test_read_csv_trims_and_drops_bad_lines(spark):
 
 def test_read_lines_skips_each_header(spark):
     d = _scratch()
-    for name, body in [("f1.csv", "h\nl1\nl2\n"), ("f2.csv", "h\n\"quoted, line\"\n"), ("f3.csv", "h\n")]:
+    for name, body in [("f1.csv", "h\nl1\nl2\n"), ("f2.csv", "h\n\"quoted, line\"\n"), ("f3.csv", "h\n"), ("f4.csv", "h\n\nl1\n\n")]:
         with open(os.path.join(d, name), "w") as fh:
             fh.write(body)
     got = sorted((os.path.basename(r["file_path"]), r["value"]) for r in read_lines(spark, d, skip_header=True).collect())
-    assert got == [("f1.csv", "l1"), ("f1.csv", "l2"), ("f2.csv", "\"quoted, line\"")]
+    assert got == [("f1.csv", "l1"), ("f1.csv", "l2"), ("f2.csv", "\"quoted, line\""),
+                   ("f4.csv", ""), ("f4.csv", ""), ("f4.csv", "l1")]
 
 
 def test_read_tagged_files_numbers_files_in_name_order(spark):
