@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,7 +70,9 @@ def running_total(df: DataFrame, order: Sequence, value: Column | None = None,
           .rowsBetween(Window.unboundedPreceding, -1)) if by else (
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*part, F.coalesce(F.sum("_total").over(wb), F.lit(0)).alias("_offset"))
-    joined = bucketed.join(offsets, part, "left")
+    keyed = offsets.withColumnsRenamed({c: f"_of_{c}" for c in part})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in part])
+    joined = bucketed.join(keyed, same, "left").drop(*[f"_of_{c}" for c in part])
     return (joined.withColumn(name, F.col("_offset") + local)
             .drop("_value", "_bucket", "_offset"))
 

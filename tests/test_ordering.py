@@ -24,6 +24,12 @@ def test_rank_within_matches_row_number(frame, per_bucket):
     assert sorted(got.select("id", "r").collect()) == sorted(want.select("id", "r").collect())
 
 
+def test_rows_without_a_group_are_ranked_too(spark):
+    df = spark.createDataFrame([(None, i) for i in range(40)] + [("a", i) for i in range(5)], "g string, id long")
+    got = rank_within(df, ["id"], ["g"], "r", rows_per_bucket=9)
+    assert all(r["r"] == r["id"] for r in got.collect())
+
+
 @pytest.mark.parametrize("per_bucket", [10_000_000, 50])
 def test_global_row_index_and_running_sum(frame, per_bucket):
     got = row_index(frame, [("id", False)], rows_per_bucket=per_bucket)
