@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from featureline.llm.words import mix, split_words, text_slices
 from featureline.sources.tables import read_table
 
-# 1: the word counts, 0: it may differ. Whatever single word of a longer passage is
-# changed, windows on both sides of it and across it still match under some mask.
-MASKS = ("11101011", "1101100111", "11001010010111")
+# 1: the word counts, 0: it may differ. Wherever up to a fifth of the words are changed
+# in a passage of 12 to 23 words, some mask fits between them; a longer passage has a
+# part of that length with as few changes.
+MASKS = ("11101011", "1101100111", "11001010010111", "111000001011", "111111")
 LEAST_WORDS = 12
-LEAST_SHARE = 0.8
+LEAST_PERCENT = 80
 BLOCK_ITEMS = 10_000
 
 
@@ -83,11 +84,17 @@ class PassageIndex:
 
 
 def longest_overlap(equal: np.ndarray) -> tuple[int, int, int]:
-    """Start, end and equal words of the run in which equal words most outweigh the
-    others, so that at least ``LEAST_SHARE`` of every part at its ends is equal."""
-    score = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -LEAST_SHARE / (1 - LEAST_SHARE)))])
-    end = int((score - np.minimum.accumulate(score)).argmax())
-    start = int(score[:end + 1].argmin())
+    """Start, end and equal words of the longest run of which ``LEAST_PERCENT`` are
+    equal. Changed words at its ends count only as far as ``LEAST_WORDS`` needs them."""
+    score = np.concatenate([[0], np.cumsum(100 * equal - LEAST_PERCENT)])
+    # A run meets the share if the score is no lower after it than before it.
+    starts = np.searchsorted(-np.minimum.accumulate(score), -score)
+    end = int((np.arange(len(score)) - starts).argmax())
+    start = int(starts[end])
+    while end - start > LEAST_WORDS and not equal[end - 1]:
+        end -= 1
+    while end - start > LEAST_WORDS and not equal[start]:
+        start += 1
     return start, end, int(equal[start:end].sum())
 
 
@@ -120,8 +127,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
                item_text: str = "text") -> DataFrame:
     """One row per overlap: ``key``, ``item``, start, n_words, n_equal.
 
-    An overlap has at least ``LEAST_WORDS`` aligned words, most of them equal but for
-    letter case and punctuation; shorter items are not searched for. A passage that
+    An overlap has at least ``LEAST_WORDS`` aligned words, ``LEAST_PERCENT`` of them
+    equal but for letter case and punctuation; shorter items are not searched for. A passage that
     gained or lost a word appears as one overlap on each side. Null and empty texts
     have none, repeated rows and items each have their own; other columns are
     ignored. An empty benchmark gives no rows.

@@ -4,6 +4,7 @@ and the classifiers against labelled rows that they haven't seen."""
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 import zlib
@@ -81,6 +82,23 @@ def test_leaks_are_found_despite_changed_words(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def test_leaks_are_found_wherever_a_fifth_of_the_words_is_changed(spark):
+    sizes = [(12, 2), (13, 2), (15, 2), (15, 3), (16, 2), (20, 3), (20, 4), (25, 4)]
+    items = [prose(n).split() for n, _ in sizes]
+    rows = []
+    for item, (words, (n, changes)) in enumerate(zip(items, sizes)):
+        every = list(itertools.combinations(range(n), changes))
+        for k in DRAW.permutation(len(every))[:500]:
+            passage = ["other" if i in every[k] else w for i, w in enumerate(words)]
+            rows.append((len(rows), item, f"{prose(9)} {' '.join(passage)} {prose(9)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, item long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, item) for i, item, _ in rows}
+    assert all(r["n_words"] >= 12 and r["n_equal"] >= 0.8 * r["n_words"] for r in found)
+    assert decontamination.drop_leaks(docs, benchmark).count() == 0
+
+
 def test_packing_keeps_every_id_once_and_leaves_no_gaps(documents):
     from tokenizers import Tokenizer
 
