@@ -164,6 +164,29 @@ def test_licenses_are_found_anywhere_in_a_text(spark):
     assert found == {(i, list(licenses.TEMPLATES)[i % len(licenses.TEMPLATES)]) for i in range(len(texts))}
 
 
+def test_licenses_are_told_apart_in_usual_wordings(spark):
+    notices = {
+        "This project is licensed under the MIT License": "MIT",
+        "Distributed under the terms of the MIT licence": "MIT",
+        "licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "You may use it under version 2.1 of the GNU Lesser General Public License": "LGPL-2.1",
+        "released under the GPLv3": "GPL-3.0",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "available under the Mozilla Public License 2.0": "MPL-2.0",
+        "It is under the ISC License": "ISC",
+        "Released under CC0 1.0": "CC0-1.0",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "Use is under the BSD 3-Clause License": "BSD-3-Clause",
+        "you can redistribute it and/or modify it under the shop's terms": None,
+    }
+    docs = spark.createDataFrame([(k, f"{prose(k)} {notice}. {prose(5)}") for k, notice in enumerate(notices)], "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(docs).collect()}
+    assert found == {(k, license) for k, license in enumerate(notices.values()) if license}
+
+
 def test_pages_keep_the_article_or_lose_shared_lines(spark):
     marked = ("<html><head><title>t</title></head><body><nav><ul><li>menu</ul></nav><article><h1>A &amp; b</h1><p><b>c  d<br>e"
               "<p>f<div class='comments'>no</div></article><footer>g</footer>")
