@@ -121,7 +121,7 @@ def convert_arcs(spark: SparkSession, arcs: str, out: str, newest: Column | None
     state the length of the payload that they refer to. A file that breaks the format raises an
     error with the place.
     """
-    records = load_table(read_archives(spark, arcs, arc_records, ARC_RECORD), shared_path(spark, "archives", "records"))
+    records = read_archives(spark, arcs, arc_records, ARC_RECORD)
     payload = ["payload_digest", "payload_bytes"]
     keeper = F.max(F.struct((F.col("date") if newest is None else newest).alias("newest"), "record_id", "date", "url"))
     repeated = load_table(

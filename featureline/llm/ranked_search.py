@@ -27,9 +27,10 @@ from featureline.session import shared_path
 from featureline.sources.tables import load_table, read_table
 
 TOP = 50
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 8 << 20
+STRATUM_DOCS = 4096
 QUERIES_AT_ONCE = 1000
-PAIRS_AT_ONCE = 1 << 22
+PAIRS_AT_ONCE = 1 << 19
 
 
 def term_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -59,9 +60,10 @@ def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
 
 @dataclass
 class Index:
-    """``strata`` has one row per segment and normaliser: m, the documents' ids, and for
-    each group of postings its tf, term and size; ``places`` has the documents of all
-    groups, as positions in ids. ``n_docs`` counts the documents with a term."""
+    """``strata`` has one row per segment and normaliser, or several if very many of its
+    documents have the same: m, the documents' ids, and for each group of postings its tf,
+    term and size; ``places`` has the documents of all groups, as positions in ids.
+    ``n_docs`` counts the documents with a term."""
 
     strata: DataFrame
     n_docs: int
@@ -70,7 +72,8 @@ class Index:
 def segment(ids: list[pa.Array], m: np.ndarray, docs: np.ndarray, terms: np.ndarray, tfs: np.ndarray) -> pa.RecordBatch:
     """The strata of a segment, whose documents are numbered in the order of ``ids``."""
     by_m = np.argsort(m, kind="stable")
-    first = runs(m[by_m])
+    same = np.diff(np.append(runs(m[by_m]), len(m)))
+    first = np.flatnonzero((np.arange(len(m)) - np.repeat(np.cumsum(same) - same, same)) % STRATUM_DOCS == 0)
     stratum = np.empty(len(m), np.int64)
     stratum[by_m] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(m))))
     place = np.empty(len(m), np.int64)
@@ -86,8 +89,9 @@ def segment(ids: list[pa.Array], m: np.ndarray, docs: np.ndarray, terms: np.ndar
     group_bounds = np.searchsorted(own[groups], every)
     return pa.RecordBatch.from_arrays(
         [pa.array(m[by_m][first]), lists(np.append(first, len(m)), pa.concat_arrays(ids).take(pa.array(by_m))),
-         lists(group_bounds, tfs[groups]), lists(group_bounds, terms[groups]),
-         lists(group_bounds, np.diff(np.append(groups, len(docs)))), lists(np.searchsorted(own, every), place[docs])],
+         lists(group_bounds, tfs[groups].astype(np.int32)), lists(group_bounds, terms[groups]),
+         lists(group_bounds, np.diff(np.append(groups, len(docs))).astype(np.int32)),
+         lists(np.searchsorted(own, every), place[docs].astype(np.int32))],
         ["m", "ids", "tfs", "terms", "sizes", "places"])
 
 
@@ -119,7 +123,7 @@ def build_index(docs: DataFrame, key: str, text: str, segment_bytes: int = SEGME
                 m = np.array([50 + 50 * n * n_docs // n_terms for n in sizes[kept].tolist()], np.int64)
                 ids.append(batch.column(0).take(pa.array(kept + row)))
                 parts.append((m, number[text_of], terms, counts))
-                row, done, held = row + len(sizes), done + len(kept), held + int(sizes.sum()) * 6
+                row, done, held = row + len(sizes), done + len(kept), held + 6 * int(sizes.sum()) + 16 * len(sizes)
                 if held > segment_bytes:
                     yield segment(ids, *map(np.concatenate, zip(*parts)))
                     ids, parts, held, done = [], [], 0, 0
@@ -128,7 +132,7 @@ def build_index(docs: DataFrame, key: str, text: str, segment_bytes: int = SEGME
 
     kind = docs.schema[key].dataType.simpleString()
     strata = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(
-        index, f"m long, ids array<{kind}>, tfs array<long>, terms array<long>, sizes array<long>, places array<long>")
+        index, f"m long, ids array<{kind}>, tfs array<int>, terms array<long>, sizes array<int>, places array<int>")
     return Index(load_table(strata, shared_path(spark, "search", "index")), n_docs)
 
 
@@ -187,7 +191,7 @@ class Queries:
         for s, m in enumerate(ms.tolist()):
             own = slice(bounds[s], bounds[s + 1])
             level = runs(tfs[own])
-            tf = tfs[own][level]
+            tf = tfs[own][level].astype(np.int64)
             saturation = np.repeat(1_000_000_000 * tf // (1000 * tf + 20 * m), np.diff(np.append(level, bounds[s + 1] - bounds[s])))
             impacts[own] = np.where(at[own] >= 0, self.weights[at[own]] * saturation, 0)
             highest = np.zeros(len(self.terms), np.int64)
