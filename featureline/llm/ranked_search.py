@@ -29,6 +29,7 @@ from featureline.sources.tables import load_table, read_table
 TOP = 50
 SEGMENT_BYTES = 8 << 20
 STRATUM_DOCS = 4096
+ROW_GROUP_BYTES = 4 << 20
 QUERIES_AT_ONCE = 1000
 PAIRS_AT_ONCE = 1 << 19
 
@@ -133,7 +134,10 @@ def build_index(docs: DataFrame, key: str, text: str, segment_bytes: int = SEGME
     kind = docs.schema[key].dataType.simpleString()
     strata = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(
         index, f"m long, ids array<{kind}>, tfs array<int>, terms array<long>, sizes array<int>, places array<int>")
-    return Index(load_table(strata, shared_path(spark, "search", "index")), n_docs)
+    path = shared_path(spark, "search", "index")
+    # Spark reads up to a whole row group of these long lists at once.
+    strata.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return Index(spark.read.parquet(path), n_docs)
 
 
 def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
