@@ -8,10 +8,14 @@ without Python. Bags and document frequencies are grouped counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureline.operators.ordering import ROWS_PER_BUCKET, running_total
+from featureline.operators.ordering import ROWS_PER_BUCKET, rank_within, running_total
+from featureline.session import shared_path
+from featureline.sources.tables import load_table
 
 WORD_TOKEN = r"[\p{L}\p{N}_]{2,}"
 LETTER_RUN = r"\p{L}+"
@@ -92,22 +96,31 @@ def pad_truncate(ids, length: int, pad: int = 0) -> tuple[Column, Column]:
     return padded, mask
 
 
-def pack_blocks(docs: DataFrame, order: list[str], ids: str, block: int, by: list[str] = (),
-                keep_remainder: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def pack_blocks(docs: DataFrame, order: list[str], ids: str, block: int, by: list[str] = (), keep_remainder: bool = False,
+                deal: tuple[str, Callable[[Column], Column]] | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Concatenates each group's token ids in ``order`` and cuts blocks.
 
-    A document's start offset is the running total of the lengths before it
-    (a bucketed prefix sum), so block b takes positions [b·block, (b+1)·block).
-    Each document is cut into one slice per block it touches and blocks are
-    assembled by grouping those slices: no task ever holds more than one
-    block's tokens, and the sequential buffer of a streaming packer becomes
-    a parallel job. Returns (by..., block, input_ids, n_tokens) and keeps the
-    incomplete last block of each group only with ``keep_remainder``.
+    Documents are grouped by the columns ``by``, or ``deal`` names a new column and
+    computes it from a document's 0-based rank. A document's start offset is the running
+    total of the lengths before it, so block b takes positions [b·block, (b+1)·block).
+    Token arrays are stored first, and only their lengths are ranked and summed. Each
+    document is then cut into one slice per block it touches and blocks are assembled by
+    grouping those slices: no task ever holds more than its share of the tokens, and the
+    sequential buffer of a streaming packer becomes a parallel job. Returns (by..., block,
+    input_ids, n_tokens) and keeps the incomplete last block of each group only with
+    ``keep_remainder``.
     """
+    tokens = load_table(docs.select(*by, *order, ids).withColumn("_row", F.monotonically_increasing_id()),
+                        shared_path(docs.sparkSession, "packing", "tokens"))
+    sized = tokens.select("_row", *by, *order, F.size(ids).cast("long").alias("_len"))
     by = list(by)
-    sized = docs.select(*by, *order, ids).withColumn("_len", F.size(ids).cast("long"))
+    if deal is not None:
+        name, group_of = deal
+        sized = rank_within(sized, order, name="_rank", rows_per_bucket=rows_per_bucket).withColumn(name, group_of(F.col("_rank")))
+        by.append(name)
     sized = sized.where(F.col("_len") > 0)
-    offsets = running_total(sized, order, F.col("_len"), by=by, name="_start", rows_per_bucket=rows_per_bucket)
+    starts = running_total(sized, order, F.col("_len"), by=by, name="_start", rows_per_bucket=rows_per_bucket)
+    offsets = tokens.select("_row", ids).join(starts.select("_row", *by, "_len", "_start"), "_row")
     first = F.floor(F.col("_start") / block)
     last = F.floor((F.col("_start") + F.col("_len") - 1) / block)
 
