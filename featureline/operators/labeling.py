@@ -119,6 +119,48 @@ def _dawid_skene(patterns: np.ndarray, counts: np.ndarray, classes: int, outputs
     return post
 
 
+def accuracy_posteriors(patterns: np.ndarray, counts: np.ndarray, start: float = 0.7, bounds: tuple[float, float] = (0.55, 0.95),
+                        tol: float = 1e-9, max_rounds: int = 500) -> np.ndarray:
+    """P(class 1 | pattern) under one accuracy per rule, the chance that a vote it casts
+    is right. Both classes count as equally frequent, and abstaining says nothing, so rules
+    that only ever vote one class don't shift the balance. The bounds keep each rule better
+    than chance and none beyond doubt."""
+    sign = np.where(patterns == ABSTAIN, 0, np.where(patterns == 1, 1, -1))
+    accuracy = np.full(patterns.shape[1], start)
+    cast = (sign != 0) * counts[:, None]
+    for _ in range(max_rounds):
+        post = 1 / (1 + np.exp(-sign @ np.log(accuracy / (1 - accuracy))))
+        right = np.where(sign > 0, post[:, None], 1 - post[:, None]) * cast
+        new = np.clip(right.sum(0) / np.maximum(cast.sum(0), 1), *bounds)
+        new[cast.sum(0) == 0] = start
+        moved, accuracy = np.abs(new - accuracy).max(), new
+        if moved <= tol:
+            break
+    return 1 / (1 + np.exp(-sign @ np.log(accuracy / (1 - accuracy))))
+
+
+def vote_patterns(df: DataFrame, votes: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of the label matrix and how often each occurs."""
+    rows = df.groupBy(votes).agg(F.count(F.lit(1)).alias("_n")).limit(MAX_PATTERNS + 1).collect()
+    if len(rows) > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} distinct vote patterns; too many rules for pattern-level EM")
+    return np.array([list(r[votes]) for r in rows], dtype=int), np.array([r["_n"] for r in rows], dtype=float)
+
+
+def with_posteriors(df: DataFrame, votes: str, patterns: np.ndarray, posteriors: np.ndarray) -> DataFrame:
+    table = df.sparkSession.createDataFrame(
+        [(list(map(int, p)), float(q)) for p, q in zip(patterns, posteriors)], f"{votes} array<int>, prob_1 double")
+    return df.join(table, votes, "left")
+
+
+def accuracy_label_model(df: DataFrame, votes: str = "votes") -> DataFrame:
+    """Adds ``prob_1``, the posterior of class 1 of two, from one accuracy per rule that is
+    learned without gold labels (see :func:`accuracy_posteriors`). Suits rules that mostly
+    vote a single class, whose full output distributions the votes alone can't tell."""
+    patterns, counts = vote_patterns(df, votes)
+    return with_posteriors(df, votes, patterns, accuracy_posteriors(patterns, counts) if len(counts) else counts)
+
+
 def label_model(df: DataFrame, votes: str = "votes", classes: int = 2, tol: float = 1e-9,
                 max_rounds: int = 500) -> DataFrame:
     """Dawid-Skene label model fitted without gold labels: a class prior and,
@@ -129,17 +171,9 @@ def label_model(df: DataFrame, votes: str = "votes", classes: int = 2, tol: floa
     posterior of each pattern is joined back to the rows. Adds ``prob_1``
     (the posterior of class 1) to every row.
     """
-    pattern_counts = df.groupBy(votes).agg(F.count(F.lit(1)).alias("_n"))
-    n_patterns = pattern_counts.count()
-    if n_patterns > MAX_PATTERNS:
-        raise ValueError(f"{n_patterns} distinct vote patterns; too many rules for pattern-level EM")
-    rows = pattern_counts.collect()
-    patterns = np.array([list(r[votes]) for r in rows], dtype=int)
-    counts = np.array([r["_n"] for r in rows], dtype=float)
+    patterns, counts = vote_patterns(df, votes)
     post = _dawid_skene(patterns, counts, classes, [ABSTAIN, *range(classes)], tol, max_rounds)
-    table = df.sparkSession.createDataFrame(
-        [(list(map(int, p)), float(q)) for p, q in zip(patterns, post[:, 1])], f"{votes} array<int>, prob_1 double")
-    return df.join(table, votes, "left")
+    return with_posteriors(df, votes, patterns, post[:, 1])
 
 
 def slice_scores(df: DataFrame, slices: dict[str, Column], label: str, pred: str) -> DataFrame:

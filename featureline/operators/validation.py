@@ -96,6 +96,22 @@ def slice_summary(df: DataFrame, numeric: Sequence[str], categorical: Sequence[s
              F.when(F.col("kind") == CATEGORICAL, F.col("_u")).cast("long").alias("unique"))
 
 
+def combination_summary(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
+                        by: dict[str, Sequence | None]) -> DataFrame:
+    """One row per feature and combination of values of the columns ``by`` that occurs, over
+    the listed values of each column, or over all that aren't null: the combination's rows and
+    their share of all rows, then count, missing share and mean or unique count."""
+    total = df.count()
+    listed = df
+    for column, values in by.items():
+        listed = listed.where(F.col(column).isNotNull() if values is None else F.col(column).isin(list(values)))
+    value = F.coalesce(F.col("num").cast("string"), F.col("txt"))
+    return long_form(listed, numeric, categorical, list(by)).groupBy(*by, "feature", "kind").agg(
+        F.count(F.lit(1)).alias("n_rows"), (F.count(F.lit(1)) / F.lit(total)).alias("share"), F.count(value).alias("count"),
+        (1 - F.count(value) / F.count(F.lit(1))).alias("missing"), F.avg("num").alias("mean"), F.count_distinct("txt").alias("_u"),
+    ).select(*by, "feature", "n_rows", "share", "count", "missing", "mean", F.when(F.col("kind") == CATEGORICAL, F.col("_u")).alias("unique"))
+
+
 def compare_profiles(lhs: DataFrame, rhs: DataFrame, numeric: Sequence[str],
                      categorical: Sequence[str]) -> DataFrame:
     """Count, missing share and mean or unique count of each feature for two

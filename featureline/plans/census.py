@@ -13,7 +13,7 @@ from featureline.operators.ordering import row_index
 from featureline.operators.transforms import (ColumnTransform, bucketize_expr, fit_moments,
                                               minmax_expr, quantile_boundaries, save_and_reload,
                                               zscore_expr)
-from featureline.operators.validation import (CATEGORICAL, NUMERIC, compare_profiles, consecutive_linf,
+from featureline.operators.validation import (CATEGORICAL, NUMERIC, combination_summary, compare_profiles, consecutive_linf,
                                               curate, domain_mass, infer_expectations, linf_distance,
                                               load_expectations, profile, save_expectations,
                                               slice_summary, validate)
@@ -316,6 +316,25 @@ def _slices_sql() -> str:
 CENSUS_PROFILE_SLICES_SQL = _slices_sql()
 
 
+LISTED_RACES = ["Group-A", "Group-B", "Group-C", "Group-D"]
+
+
+def census_subgroup_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of train rows for each combination of sex and listed race groups, which
+    show features that a subgroup hardly has."""
+    return combination_summary(split_of(census(spark, root), "train"), NUMERIC_FEATURES, STRING_FEATURES,
+                               {"sex": None, "race": LISTED_RACES})
+
+
+CENSUS_SUBGROUP_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT sex, race, '{c}' AS feature, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"count(*) / (SELECT count(*) FROM census WHERE dataset = 'train') AS share, CAST(count({c}) AS BIGINT) AS count, "
+    f"1 - count({c}) / count(*) AS missing, {f'avg({c})' if c in NUMERIC_FEATURES else 'CAST(NULL AS DOUBLE)'} AS mean, "
+    f"CAST({'NULL' if c in NUMERIC_FEATURES else f'count(DISTINCT {c})'} AS BIGINT) AS unique FROM census "
+    f"WHERE dataset = 'train' AND sex IS NOT NULL AND race IN ({', '.join(repr(r) for r in LISTED_RACES)}) GROUP BY sex, race"
+    for c in NUMERIC_FEATURES + STRING_FEATURES)
+
+
 def census_compare_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Train and eval statistics of each feature side by side (raw values)."""
     df = census(spark, root)

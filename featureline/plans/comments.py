@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from featureline.operators.aggregates import word_count
 from featureline.operators.augment import augment, replace_names, replace_synonym, swap_adjectives
-from featureline.operators.labeling import (apply_lfs, keyword_rule, label_model, lexicon_scores, lf_summary,
+from featureline.operators.labeling import (accuracy_label_model, apply_lfs, keyword_rule, label_model, lexicon_scores, lf_summary,
                                             majority_vote, slice_scores, vote_counts, vote_histogram)
 from featureline.operators.splits import split_by_group
 from featureline.operators.text import (LETTER_RUN, WORD_TOKEN, bag_counts, md5_token_ids, ngrams, pad_truncate,
                                         regex_tokens, restrict_to, tfidf, token_count, whitespace_tokens)
 from featureline.session import shared_path
-from featureline.sources.tables import read_table
+from featureline.sources.tables import load_table, read_table
 
 RULE_NAMES = ["keyword_my", "keyword_subscribe", "keyword_link", "keyword_please", "keyword_song",
               "regex_check_out", "short_comment"]
@@ -389,24 +389,24 @@ SELECT comment_id, list_concat(ids, list_transform(range(30 - len(ids)), lambda
 
 
 # ---------------------------------------------------------------- the whole job
-def job_rules() -> dict[str, Column]:
-    t = lower_text()
-    return {"keyword_check": keyword_rule(t, ["check"], 1), "keyword_subscribe": keyword_rule(t, ["subscribe"], 1),
-            "keyword_http": keyword_rule(t, ["http"], 1), "keyword_please": keyword_rule(t, ["please"], 1),
-            "short_comment": F.when(token_count("text") < 5, 0).otherwise(-1)}
+def labelling_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """comment_id, text, video and the votes of all ten rules: keywords, patterns and length,
+    a mentioned person, and the two sentiment rules."""
+    df = comments(spark, root)
+    others = comment_person_tags(spark, root).select("comment_id", "has_person_vote").join(
+        comment_lexicon_sentiment(spark, root).select("comment_id", "rule_polarity", "rule_subjectivity"), "comment_id")
+    rules = spam_rules() | {c: F.col(c) for c in others.columns[1:]}
+    return apply_lfs(df.join(others, "comment_id"), rules, ["comment_id", "text", "video"])
 
 
 def spam_weak_labeling_job(spark: SparkSession, root: str) -> DataFrame:
     """Rules → label model → training labels → word-feature classifier;
-    scores the test video. Gold labels are never read for training."""
-    df = comments(spark, root)
-    parts = split_by_group(df, F.col("video").between(1, 4))
+    scores the test video. Gold labels are never read."""
     base = shared_path(spark, "spam_job")
-    matrix = apply_lfs(parts, job_rules(), ["comment_id", "video", "split", "text"])
-    matrix.select("comment_id", "split", "votes").write.mode("overwrite").parquet(f"{base}/label_matrix")
-    voted = matrix.where((F.col("split") == "train") & F.exists("votes", lambda x: x != -1))
+    matrix = load_table(split_by_group(labelling_matrix(spark, root), F.col("video").between(1, 4)), f"{base}/label_matrix")
     # Rows where every rule abstained carry no evidence and are left out of the fit.
-    labelled = label_model(voted).select(
+    voted = matrix.where((F.col("split") == "train") & F.exists("votes", lambda x: x != -1))
+    labelled = accuracy_label_model(voted).select(
         "comment_id", "text", F.when(F.col("prob_1") >= 0.5, 1.0).otherwise(0.0).alias("train_label"))
     labelled.write.mode("overwrite").parquet(f"{base}/training_labels")
     stored = spark.read.parquet(f"{base}/training_labels")
@@ -427,7 +427,7 @@ def spam_weak_labeling_job(spark: SparkSession, root: str) -> DataFrame:
     model = pipeline.fit(stored)
     model.write().overwrite().save(f"{base}/classifier")
     reloaded = PipelineModel.load(f"{base}/classifier")
-    test = parts.where(F.col("split") == "test").select("comment_id", "text")
+    test = matrix.where(F.col("split") == "test").select("comment_id", "text")
     scored = reloaded.transform(test)
     return scored.select("comment_id", F.col("prediction").cast("int").alias("pred"),
                          vector_to_array("probability").getItem(1).alias("prob_spam"))

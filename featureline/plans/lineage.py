@@ -1,12 +1,14 @@
-"""Pipeline metadata: one-hop lineage of artifacts, the artifact catalog,
-and the best tracked runs of an experiment."""
+"""Pipeline metadata: one-hop lineage of artifacts, everything that a deployed
+model was built from, the artifact catalog, and the best tracked runs of an
+experiment."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureline.sources.tables import read_table
+from featureline.session import shared_path
+from featureline.sources.tables import load_table, read_table
 
 
 def lineage_parents(spark: SparkSession, root: str) -> DataFrame:
@@ -30,6 +32,52 @@ SELECT p.artifact_id, p.parent_id, a.type_name AS parent_type FROM p LEFT JOIN a
 """
 
 
+def ancestors(events: DataFrame, starts: DataFrame) -> DataFrame:
+    """(start, ancestor, hops): everything upstream of the artifacts in the single column
+    of ``starts``, with the least number of steps from an artifact to an input of an
+    execution that wrote it.
+
+    Each step is stored and goes on from what the one before it found first, so that
+    cycles end and a lost executor costs one step. Steps run by way of executions: pairs
+    of their outputs and inputs are never listed.
+    """
+    spark = events.sparkSession
+    path = shared_path(spark, "lineage", "ancestors")
+    links = load_table(events.select("artifact_id", "execution_id", "event_type").distinct(), shared_path(spark, "lineage", "links"))
+    outputs = links.where(F.col("event_type") == "OUTPUT").select(F.col("artifact_id").alias("ancestor"), "execution_id")
+    inputs = links.where(F.col("event_type") == "INPUT").select(F.col("artifact_id").alias("ancestor"), "execution_id")
+    found = load_table(starts.toDF("start").distinct().withColumn("ancestor", F.col("start")), f"{path}/hops=0")
+    hops = 0
+    while not found.isEmpty():
+        hops += 1
+        known = spark.read.parquet(path).select("start", "ancestor")
+        runs = found.join(outputs, "ancestor").select("start", "execution_id").distinct()
+        found = load_table(runs.join(inputs, "execution_id").select("start", "ancestor").distinct().join(
+            known, ["start", "ancestor"], "left_anti"), f"{path}/hops={hops}")
+    return spark.read.parquet(path).where(F.col("hops") > 0)
+
+
+def model_ancestry(spark: SparkSession, root: str) -> DataFrame:
+    """All artifacts that each deployed model was built from, with their distance."""
+    artifacts = read_table(spark, root, "artifacts").select("artifact_id", "type_name", "uri")
+    models = artifacts.where(F.col("type_name") == "PushedModel").select("artifact_id")
+    found = ancestors(read_table(spark, root, "lineage_events"), models)
+    about = artifacts.toDF("ancestor", "ancestor_type", "ancestor_uri")
+    return found.join(about, "ancestor", "left").select(
+        F.col("start").alias("model_id"), F.col("ancestor").alias("ancestor_id"), "ancestor_type", "ancestor_uri", "hops")
+
+
+MODEL_ANCESTRY_SQL = """
+WITH RECURSIVE p AS (SELECT DISTINCT o.artifact_id, i.artifact_id AS parent_id FROM lineage_events o JOIN lineage_events i
+      ON o.execution_id = i.execution_id AND o.event_type = 'OUTPUT' AND i.event_type = 'INPUT'),
+r AS (SELECT artifact_id AS model_id, artifact_id AS ancestor_id, 0 AS hops FROM artifacts WHERE type_name = 'PushedModel'
+      UNION SELECT r.model_id, p.parent_id, r.hops + 1 FROM r JOIN p ON p.artifact_id = r.ancestor_id WHERE r.hops < 40)
+SELECT model_id, ancestor_id, any_value(a.type_name) AS ancestor_type, any_value(a.uri) AS ancestor_uri,
+       CAST(min(hops) AS INTEGER) AS hops
+FROM r LEFT JOIN artifacts a ON a.artifact_id = r.ancestor_id WHERE ancestor_id <> model_id GROUP BY 1, 2
+"""
+
+
 def artifact_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per (artifact, context, property) with the artifact's type,
     uri and state; empty context lists and property maps give null there."""

@@ -15,14 +15,12 @@ ROUTED_COLUMNS = ["source", "offset", "log_type", "parsed", "log_timestamp", "lo
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """Parsed records of (source, offset, line) rows; drift is false unless the
-    message reports it."""
+    """Parsed records of (source, offset, line) rows."""
     fields = parse_log_line("line")
     parsed = lines.select("source", "offset", *[v.alias(k) for k, v in fields.items()])
     metrics = log_metrics("log_message", "parsed")
     out = parsed.select("*", *[v.alias(k) for k, v in metrics.items() if k not in ("fpr", "fnr")])
-    return out.withColumns({"log_type": log_type("source"), "drift": F.coalesce("drift", F.lit(False))}).select(
-        *ROUTED_COLUMNS)
+    return out.withColumns({"log_type": log_type("source")}).select(*ROUTED_COLUMNS)
 
 
 def route_logs(spark: SparkSession, lines: DataFrame, tables_root: str, checkpoint: str) -> DataFrame:

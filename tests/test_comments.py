@@ -1,10 +1,13 @@
 """Comment labelling and text queries against SQL, the label model against
 a row-level EM, and the weak-labelling job against gold labels."""
 
+import os
+
 import numpy as np
 import pytest
 
 from featureline.plans import comments as q
+from featureline.sources.tables import read_table
 
 CASES = [
     (q.comment_lf_votes, q.COMMENT_LF_VOTES_SQL),
@@ -62,19 +65,11 @@ def test_label_model_matches_row_level_em(spark, root, duck):
             assert got[cid]["train_label"] == (1 if p >= 0.5 else 0)
 
 
-@pytest.mark.xfail(reason="the rules label ham only through short comments; the word classifier reaches "
-                          "about 0.72 test accuracy here, above the majority rate but below 0.8", strict=False)
-def test_weak_labeling_job_beats_majority(spark, root, duck):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_weak_labeling_job_beats_majority(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     preds = {r["comment_id"]: r["pred"] for r in q.spam_weak_labeling_job(spark, root).collect()}
-    gold = duck.execute("SELECT comment_id, label FROM comments WHERE video = 5 AND label IS NOT NULL").fetchall()
+    gold = read_table(spark, root, "comments").where("video = 5 AND label IS NOT NULL").select("comment_id", "label").collect()
     acc = np.mean([preds[c] == y for c, y in gold])
     majority = max(np.mean([y == 1 for _, y in gold]), np.mean([y == 0 for _, y in gold]))
     assert acc > 0.8 and acc > majority
-
-
-def test_weak_labeling_job_beats_majority_class(spark, root, duck):
-    preds = {r["comment_id"]: r["pred"] for r in q.spam_weak_labeling_job(spark, root).collect()}
-    gold = duck.execute("SELECT comment_id, label FROM comments WHERE video = 5 AND label IS NOT NULL").fetchall()
-    acc = np.mean([preds[c] == y for c, y in gold])
-    majority = max(np.mean([y == 1 for _, y in gold]), np.mean([y == 0 for _, y in gold]))
-    assert acc > majority + 0.1
