@@ -19,11 +19,14 @@ from featureline.operators.splits import split_by_group
 from featureline.operators.text import (LETTER_RUN, WORD_TOKEN, bag_counts, md5_token_ids, ngrams, pad_truncate,
                                         regex_tokens, restrict_to, tfidf, token_count, whitespace_tokens)
 from featureline.session import shared_path
+from featureline.sources.files import read_tagged_files, read_text_csv
 from featureline.sources.tables import load_table, read_table
 
 RULE_NAMES = ["keyword_my", "keyword_subscribe", "keyword_link", "keyword_please", "keyword_song",
               "regex_check_out", "short_comment"]
 
+EXPORT_COLUMNS = ["COMMENT_ID", "AUTHOR", "DATE", "CONTENT", "CLASS"]
+
 # Sentiment lexicon used by the two sentiment rules.
 POSITIVE_WORDS = ["amazing", "beautiful", "best", "great", "love", "incredible", "smooth", "favourite",
                   "masterpiece", "deep"]
@@ -34,6 +37,15 @@ def comments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "comments")
 
 
+def load_comment_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Comments of all CSV exports below ``path``, one folder per video. Headers are lower-cased,
+    content becomes text and class label; video is the export's position in name order."""
+    rows = read_tagged_files(spark, path, lambda p: read_text_csv(spark, p, EXPORT_COLUMNS), folders=True)
+    named = rows.select(*[F.col(c).alias(c.lower()) for c in EXPORT_COLUMNS], "file_number")
+    return named.select("comment_id", "author", "date", F.col("content").alias("text"), F.col("class").cast("long").alias("label"),
+                        F.col("file_number").cast("long").alias("video"))
+
+
 def lower_text(col: str = "text") -> Column:
     return F.lower(F.col(col))
 

@@ -1,5 +1,6 @@
 """Landed JSON lines: person records under a declared nested schema, their
-flattened addresses, and validation of prediction-request payloads.
+flattened addresses, validation of prediction-request payloads, and anomalies of
+every landed file against its expected features.
 
 The parsing expressions here serve both the batch queries and the
 arrival-driven streams in :mod:`featureline.streaming.landing`.
@@ -7,21 +8,24 @@ arrival-driven streams in :mod:`featureline.streaming.landing`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from featureline.functions.json_values import NUMBER, json_object, member, typed
+from featureline.sources.files import load_json
 from featureline.sources.tables import read_table
 
-PEOPLE_SCHEMA = ("id bigint, first_name string, last_name string, dob date, "
-                 "addresses array<struct<status:string,address:string,city:string,state:string,"
-                 "zip:bigint,numberOfYears:bigint>>")
-ADDRESS_FIELDS = ["status", "address", "city", "state", "zip", "numberOfYears"]
+ADDRESS = T.StructType().add("status", "string").add("address", "string").add("city", "string").add("state", "string").add(
+    "zip", "long").add("numberOfYears", "long")
+PEOPLE = T.StructType().add("id", "long").add("first_name", "string").add("last_name", "string").add("dob", "date").add(
+    "addresses", T.ArrayType(ADDRESS))
+ADDRESS_FIELDS = ADDRESS.names
 PEOPLE_COLUMNS = ["file_name", "line_no", "id", "first_name", "last_name", "dob", "addresses"]
 
 
-NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-
-
 def landing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_json")
 
@@ -31,28 +35,17 @@ def table_file(file_name, table: str) -> Column:
     return F.col(file_name).rlike(f"{table}[_-]") if isinstance(file_name, str) else file_name.rlike(f"{table}[_-]")
 
 
-def json_object(line) -> Column:
-    """The JSON object that makes up the whole line, else null. Read as the only
-    element of a list, an object with anything before or after it is no JSON."""
-    c = F.col(line) if isinstance(line, str) else line
-    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    first, second = (F.try_variant_get(listed, f"$[{i}]", "variant") for i in (0, 1))
-    return F.when(F.schema_of_variant(first).startswith("OBJECT") & second.isNull(), first)
-
-
 def is_json_object(line) -> Column:
     return json_object(line).isNotNull()
 
 
 def parse_people(df: DataFrame) -> DataFrame:
-    """Accepted person lines: (file_name, line_no, person fields). Fields
-    outside the schema are ignored and a value of the wrong type becomes
-    null; a line that is not a JSON object is left out."""
-    people = df.where(table_file("file_name", "people") & is_json_object("line"))
-    parsed = people.select("file_name", "line_no", "line", F.from_json("line", PEOPLE_SCHEMA).alias("p"))
-    named = {f: F.when(F.schema_of_variant(F.try_variant_get(json_object("line"), f"$.{f}", "variant")) == "STRING", F.col(f))
-             for f in ("first_name", "last_name")}
-    return parsed.select("file_name", "line_no", "line", "p.*").withColumns(named).drop("line")
+    """Accepted person lines: (file_name, line_no, person fields). Fields outside the
+    schema are ignored and a value of the wrong type becomes null, inside addresses
+    too; a line that is not a JSON object is left out."""
+    people = df.where(table_file("file_name", "people")).select("file_name", "line_no", json_object("line").alias("_person"))
+    return people.where(F.col("_person").isNotNull()).select("file_name", "line_no", typed(F.col("_person"), PEOPLE).alias("p")).select(
+        "file_name", "line_no", "p.*")
 
 
 def rejected_people(df: DataFrame) -> DataFrame:
@@ -91,6 +84,78 @@ def validate_requests(df: DataFrame, n_features: int = 4) -> DataFrame:
                       F.when(F.col("reason").isNull(), F.col("_f")).alias("features"))
 
 
+def single_value_anomaly(value: Column, kind: T.DataType) -> Column:
+    """What is wrong with a field that holds one value: nothing if it is missing or null."""
+    shape = F.schema_of_variant(value)
+    return F.when(value.isNull() | (shape == "VOID"), None).when(shape.startswith("ARRAY"), "WRONG_VALENCY").when(
+        typed(value, kind).isNull(), "WRONG_TYPE")
+
+
+def object_anomalies(value: Column, kind: T.StructType, prefix: str = "") -> Column:
+    """(feature, anomaly) pairs of an object against its declared fields, lists of objects
+    included; a feature inside one is named ``<list>.<field>``. All fields are optional."""
+    def pair(feature: Column, anomaly: Column) -> Column:
+        return F.struct(feature.alias("feature"), anomaly.alias("anomaly"))
+
+    def element_anomalies(field: T.StructField) -> Callable[[Column], Column]:
+        inside, other = field.dataType.elementType, F.lit(prefix + field.name)
+        return lambda v: F.when(F.schema_of_variant(v).startswith("OBJECT"), object_anomalies(v, inside, f"{prefix}{field.name}.")).otherwise(
+            F.array(pair(other, F.when(F.schema_of_variant(v) != "VOID", "WRONG_TYPE"))))
+
+    names = F.map_keys(F.try_variant_get(value, "$", "map<string,variant>"))
+    new = F.transform(F.array_except(names, F.array(*[F.lit(f.name) for f in kind.fields])),
+                      lambda name: pair(F.concat(F.lit(prefix), name), F.lit("NEW_COLUMN")))
+    found = [new]
+    for field in kind.fields:
+        own, feature = member(value, field.name), F.lit(prefix + field.name)
+        if not isinstance(field.dataType, T.ArrayType):
+            found.append(F.array(pair(feature, single_value_anomaly(own, field.dataType))))
+            continue
+        shape, items = F.schema_of_variant(own), F.try_variant_get(own, "$", "array<variant>")
+        inner = F.flatten(F.transform(items, element_anomalies(field)))
+        valency = F.when(own.isNotNull() & (shape != "VOID") & ~shape.startswith("ARRAY"), "WRONG_VALENCY")
+        found += [F.array(pair(feature, valency)), inner]
+    none = F.array().cast("array<struct<feature:string,anomaly:string>>")
+    return F.concat(*[F.coalesce(f, none) for f in found])
+
+
+def request_anomalies(value: Column, n_features: int = 4) -> Column:
+    """(feature, anomaly) pairs of a prediction request, which must have ``features``, a list of
+    numbers, and nothing else."""
+    own = member(value, "features")
+    shape, items = F.schema_of_variant(own), F.try_variant_get(own, "$", "array<variant>")
+    anomaly = (F.when(own.isNull() | (shape == "VOID"), "LOW_PRESENCE")
+               .when(~shape.startswith("ARRAY") | (F.size(items) != n_features), "WRONG_VALENCY")
+               .when(F.exists(items, lambda v: typed(v, T.DoubleType()).isNull()), "WRONG_TYPE"))
+    names = F.map_keys(F.try_variant_get(value, "$", "map<string,variant>"))
+    new = F.transform(F.array_except(names, F.array(F.lit("features"))),
+                      lambda name: F.struct(name.alias("feature"), F.lit("NEW_COLUMN").alias("anomaly")))
+    return F.concat(new, F.array(F.struct(F.lit("features").alias("feature"), anomaly.alias("anomaly"))))
+
+
+def validate_features(df: DataFrame) -> DataFrame:
+    """(file_name, feature, anomaly, n_rows): how many lines of each landed file have a field
+    that isn't expected, a value of the wrong type, a wrong number of values, or lack a
+    required feature. Lines that are no JSON object are for :func:`rejected_people`."""
+    requests = F.col("file_name").startswith("predict_requests")
+    lines = df.where(requests | table_file("file_name", "people")).select("file_name", json_object("line").alias("_line"))
+    found = F.when(requests, request_anomalies(F.col("_line"))).otherwise(object_anomalies(F.col("_line"), PEOPLE))
+    each = lines.where(F.col("_line").isNotNull()).select("file_name", F.explode(F.array_distinct(found)).alias("_a"))
+    return each.where(F.col("_a.anomaly").isNotNull()).groupBy("file_name", "_a.feature", "_a.anomaly").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+
+
+def landing_validate_features(spark: SparkSession, root: str) -> DataFrame:
+    """Anomalies of all landed people and request files."""
+    return validate_features(landing(spark, root))
+
+
+def load_people_files(spark: SparkSession, path: str, layout: str, table_path: str) -> DataFrame:
+    """Person files of one JSON layout (see :func:`json_objects`) appended to the table at
+    ``table_path``: file_path, pos and the person's fields under the same type rules."""
+    return load_json(spark, path, PEOPLE, table_path, layout)
+
+
 def landing_validate_requests(spark: SparkSession, root: str) -> DataFrame:
     """Prediction payloads accepted when features is a list of four numbers."""
     df = landing(spark, root).where(F.col("file_name").startswith("predict_requests"))
@@ -123,7 +188,8 @@ p AS (SELECT file_name, line_no,
                AS first_name,
              CASE WHEN json_type(line, '$.last_name') = 'VARCHAR' THEN json_extract_string(line, '$.last_name') END
                AS last_name,
-             TRY_CAST(json_extract_string(line, '$.dob') AS DATE) AS dob,
+             CASE WHEN regexp_matches(json_extract_string(line, '$.dob'), '^\\d{4}-\\d{2}-\\d{2}$')
+               THEN TRY_CAST(json_extract_string(line, '$.dob') AS DATE) END AS dob,
              CASE WHEN json_type(line, '$.addresses') = 'ARRAY' THEN CAST(json_extract(line, '$.addresses') AS JSON[]) END
                AS addrs
       FROM l),

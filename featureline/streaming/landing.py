@@ -6,12 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureline.functions.json_values import NUMBER, json_object
 from featureline.operators.ordering import exact_quantiles
 from featureline.plans.landing import PEOPLE_COLUMNS, parse_people, rejected_people
 from featureline.streaming.common import run_until_caught_up, write_batch
 
-NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-
 
 def ingest_people(spark: SparkSession, lines: DataFrame, people_path: str, rejects_path: str,
                   checkpoint_root: str) -> DataFrame:
@@ -33,11 +32,11 @@ def numeric_features(df: DataFrame) -> DataFrame:
     """(file_name, feature, value): the JSON-number elements of each line's
     'features' list, feature 'f<position>'. Unparseable lines and other
     elements are skipped."""
-    arr = F.try_variant_get(F.try_parse_json("line"), "$.features", "array<variant>")
+    arr = F.try_variant_get(json_object("line"), "$.features", "array<variant>")
     items = F.transform(arr, lambda x, i: F.struct(i.alias("p"), F.schema_of_variant(x).alias("t"),
                                                    F.try_variant_get(x, "$", "double").alias("v")))
     long = df.select("file_name", F.explode(items).alias("e"))
-    return long.where(F.col("e.t").rlike(NUMBER_TYPES) & F.col("e.v").isNotNull()).select(
+    return long.where(F.col("e.t").rlike(NUMBER) & F.col("e.v").isNotNull()).select(
         "file_name", F.concat(F.lit("f"), F.col("e.p").cast("string")).alias("feature"), F.col("e.v").alias("value"))
 
 

@@ -7,10 +7,11 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from featureline.operators.sets import batch_rows, complement, distinct_rows, union_tagged
-from featureline.sources.files import (load_json, load_json_variant, read_csv, read_lines, read_tagged_files,
+from featureline.sources.files import (load_json, read_csv, read_lines, read_tagged_files,
                                        schema_from_spec)
 from featureline.sources.tables import read_table
 
@@ -80,23 +81,24 @@ def test_load_json_declared_schema_appends(spark):
     assert load_json(spark, src, schema, table).count() == 4
 
 
-def test_load_json_variants(spark):
+# Made-up objects with braces, brackets, quotes and backslashes inside their texts.
+OBJECTS = [{"k": "} {", "v": 1}, {"k": '"}]{"', "v": 2}, {"k": "\\", "v": 3}, {"k": "\\\"{", "v": "4"}, {"k": "é\n", "v": None}, {}]
+
+
+@pytest.mark.parametrize("layout, text", [
+    ("newline_delimited", "\n".join(map(json.dumps, OBJECTS)) + "\n"),
+    ("outer_array", json.dumps(OBJECTS, indent=1)),
+    ("object_string", "".join(map(json.dumps, OBJECTS))),
+    ("object_string", " \n".join(map(json.dumps, OBJECTS)) + '{"k": "never closed'),
+])
+def test_json_layouts_give_the_same_objects(spark, layout, text):
     d = _scratch()
-    for sub in ["array", "concat"]:
-        os.makedirs(os.path.join(d, sub))
-    with open(os.path.join(d, "array", "a.json"), "w") as fh:
-        json.dump([{"k": "p", "v": 1}, {"k": "q", "v": 2}], fh)
-    with open(os.path.join(d, "concat", "c.json"), "w") as fh:
-        fh.write('{"k": "p", "v": 1}{"k": "q", "v": 2}\n  {"k": "r", "v": 3}')
-    arr = load_json_variant(spark, os.path.join(d, "array"), "array", schema=schema_from_spec(
-        [{"name": "k", "type": "STRING"}, {"name": "v", "type": "INTEGER"}]))
-    assert sorted(tuple(r) for r in arr.collect()) == [("p", 1), ("q", 2)]
-    cat = load_json_variant(spark, os.path.join(d, "concat"), "concatenated")
-    assert sorted((r["r"]["k"], r["r"]["v"]) for r in cat.collect()) == [("p", "1"), ("q", "2"), ("r", "3")]
-    raw = load_json_variant(spark, os.path.join(d, "concat"), "raw")
-    assert raw.count() == 1 and raw.first()["source"].startswith('{"k"')
-    strings = load_json_variant(spark, os.path.join(d, "array"), "strings")
-    assert strings.schema["v"].dataType.simpleString() == "string"
+    with open(os.path.join(d, "a.json"), "w") as fh:
+        fh.write(text)
+    schema = schema_from_spec([{"name": "k", "type": "STRING"}, {"name": "v", "type": "INTEGER"}])
+    rows = load_json(spark, os.path.join(d, "a.json"), schema, os.path.join(d, "table"), layout).orderBy("pos").collect()
+    assert [(r["pos"], r["k"], r["v"]) for r in rows] == [
+        (i, o.get("k"), o["v"] if isinstance(o.get("v"), int) else None) for i, o in enumerate(OBJECTS)]
 
 
 def test_union_complement_distinct(spark):
