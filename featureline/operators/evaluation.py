@@ -142,6 +142,16 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
                                 F.sum("pos") * F.sum("neg")).alias("auc"))
 
 
+def roc_auc_by(df: DataFrame, by: str, label: str, score: str) -> DataFrame:
+    """(``by``, auc): the ROC AUC of each group, such as each trial of a search, in one job.
+    A group with a single class gives null."""
+    levels = df.where(F.col(score).isNotNull()).groupBy(by, F.col(score).cast("double").alias("t")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+    above = running_total(levels, [("t", False)], F.col("pos"), by=[by], name="_above")
+    return above.groupBy(by).agg(F.try_divide(F.sum(F.col("neg") * (F.col("_above") + F.col("pos") / 2.0)),
+                                              F.sum("pos") * F.sum("neg")).alias("auc"))
+
+
 def average_precision(df: DataFrame, label: str, score: str) -> DataFrame:
     """sum over thresholds of (R_i - R_{i-1}) · P_i."""
     levels = _score_levels(df, label, score)

@@ -21,13 +21,15 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Lo
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.operators.cleaning import quantile_constants
 from featureline.operators.evaluation import regression_metrics, roc_auc
 from featureline.operators.transforms import fit_categories, fit_yeo_johnson, yeo_johnson_expr
+from featureline.session import shared_path
+from featureline.sources.tables import load_table
 
 
 @dataclass
@@ -126,6 +128,35 @@ def classifier(kind: str, label: str = "label", features: str = "features", n_fe
     raise ValueError(f"unknown classifier {kind}")
 
 
+def boost_classes(rows: DataFrame, n_classes: int, training: str = "is_train", label: str = "label", features: str = "features",
+                  rounds: int = 5, rate: float = 0.1, max_depth: int = 6, seed: int = 42) -> DataFrame:
+    """Boosted trees over several classes: adds ``scores``, one log-odds value per class
+    0, 1, ... of ``label``. Trees see only the rows that ``training`` marks; all are scored.
+
+    Each round fits one regression tree per class to the Newton step of the softmax loss,
+    (is class - p) / (p (1 - p)), weighted by p (1 - p), which makes a leaf's mean its best
+    value. Rounds are stored, so a lost executor costs one of them."""
+    spark = rows.sparkSession
+    scored = rows.withColumn("scores", F.array(*[F.lit(0.0)] * n_classes))
+    for _ in range(rounds):
+        top = F.array_max("scores")
+        powers = F.transform("scores", lambda s: F.exp(s - top))
+        total = F.aggregate(powers, F.lit(0.0), lambda a, b: a + b)
+        steps = scored.withColumn("_p", F.transform(powers, lambda e: e / total))
+        for k in range(n_classes):
+            p = F.col("_p")[k]
+            steps = steps.withColumn(f"_weight{k}", F.greatest(p * (1 - p), F.lit(1e-6))).withColumn(
+                f"_step{k}", ((F.col(label) == k).cast("double") - p) / F.col(f"_weight{k}"))
+        steps = load_table(steps.drop("_p"), shared_path(spark, "boosting"))
+        fitted = fit_many([DecisionTreeRegressor(featuresCol=features, labelCol=f"_step{k}", weightCol=f"_weight{k}", maxDepth=max_depth,
+                                                 predictionCol=f"_tree{k}", seed=seed) for k in range(n_classes)],
+                          steps.where(F.col(training)), n_classes)
+        for tree in fitted:
+            steps = tree.transform(steps)
+        scored = steps.select(*rows.columns, F.array(*[F.col("scores")[k] + rate * F.col(f"_tree{k}") for k in range(n_classes)]).alias("scores"))
+    return scored
+
+
 def positive_score(scored: DataFrame, name: str = "score") -> DataFrame:
     """Adds the positive-class probability of an MLlib classifier's output."""
     return scored.withColumn(name, vector_to_array("probability").getItem(1))

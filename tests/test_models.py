@@ -1,12 +1,16 @@
 """Laws of the model queries: quality above a constant guess, saved models
 that reload, searches that cover their space, exact k-means anchors."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from featureline.operators.models import classifier, held_out_metrics, positive_score
+from featureline.operators.evaluation import roc_auc, roc_auc_by
+from featureline.operators.models import boost_classes, classifier, held_out_metrics, positive_score
 from featureline.plans import loan_models as q
 
 
@@ -92,3 +96,41 @@ def test_training_job_and_batch_scoring(spark, root, duck):
     labelled = out.join(q.loans(spark, root).select("loan_id", F.col("loan_status").cast("double").alias("label"))
                         .dropDuplicates(["loan_id"]), "loan_id")
     assert held_out_metrics(labelled)["roc_auc"] >= 0.8
+
+
+def test_grades_are_named_better_than_by_the_most_frequent(spark):
+    rows = q.loan_grade_boosting(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).collect()
+    grades = [r["loan_grade"] for r in rows]
+    wrong = np.mean([r["pred_grade"] != r["loan_grade"] for r in rows])
+    assert len(rows) >= 3000 and wrong <= 0.4 and wrong < 1 - max(grades.count(g) for g in set(grades)) / len(grades)
+
+
+def test_boosting_takes_newton_steps(spark):
+    # Made-up rows that one split tells apart; the last is scored only.
+    rows = [(Vectors.dense([x]), label, True) for x, label in [(0.0, 0), (0.0, 0), (1.0, 1), (1.0, 1), (1.0, 2)]] + [(Vectors.dense([0.0]), 1, False)]
+    df = spark.createDataFrame(rows, ["features", "label", "is_train"])
+    scores = [r["scores"] for r in boost_classes(df, 3, rounds=1, rate=0.5).collect()]
+    step = 0.5 / (1 / 3 * 2 / 3)
+    left, right = [step * (share - 1 / 3) for share in (1, 0, 0)], [step * (share - 1 / 3) for share in (0, 2 / 3, 1 / 3)]
+    assert np.allclose(sorted(scores), sorted([left] * 3 + [right] * 3))
+
+
+def test_halving_keeps_the_best_third(spark, root):
+    rows = q.loan_halving_search(spark, root).collect()
+    entered = set(range(27))
+    for rung, size in enumerate((27, 9, 3, 1)):
+        own = [r for r in rows if r["rung"] == rung]
+        assert {r["trial"] for r in own} == entered and len(own) == size and len({r["train_rows"] for r in own}) == 1
+        best = sorted(own, key=lambda r: (-r["roc_auc"], r["trial"]))[:max(1, size // 3)]
+        entered = {r["trial"] for r in own if r["kept"]}
+        assert entered == {r["trial"] for r in best} and all(0 <= r["roc_auc"] <= 1 for r in own)
+    assert own[0]["roc_auc"] >= 0.75
+
+
+def test_grouped_auc_equals_the_auc_of_each_group(spark):
+    rows = [(i % 3, int(i * 7 % 5 > 2), float(i * 13 % 11)) for i in range(90)] + [(9, 1, 0.5)]
+    df = spark.createDataFrame(rows, "g int, y int, s double")
+    got = {r["g"]: r["auc"] for r in roc_auc_by(df, "g", "y", "s").collect()}
+    assert got.pop(9) is None
+    for g, auc in got.items():
+        assert auc == pytest.approx(roc_auc(df.where(F.col("g") == g), "y", "s").first()["auc"])
