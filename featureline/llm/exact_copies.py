@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featureline.llm.joins import without_keys
+from featureline.llm.joins import IDENTITY, identity, one_of_each
 from featureline.session import shared_path
 from featureline.sources.tables import load_table, read_table
 
@@ -45,18 +45,11 @@ def frequent_candidates(digests: DataFrame, column: str, capacity: int = CAPACIT
     return seen.where(F.col("seen") > F.lit(digests.count() / (capacity + 1))).select(column)
 
 
-def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
-    """One row per document: ``key``, keep_id, group_size, kept, text_sha256.
-
-    Texts are equal when they are identical after each run of white space is
-    replaced by one space; null counts as empty. Of equal texts the row with the
-    smallest key stays. Rows that repeat a key and its text are kept or dropped
-    together, and a null key stays only if its group has no other. Other columns
-    are ignored, whatever their names; an empty table gives no rows.
-    """
+def marked_rows(docs: DataFrame, key: str, text: str, capacity: int = CAPACITY) -> DataFrame:
+    """Each row's id, identity, keep_id, group_size and text_sha256."""
     spark = docs.sparkSession
     digest = F.sha2(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SPACE_RUNS, " "), 256)
-    digests = load_table(docs.select(F.col(key).alias("id"), digest.alias("text_sha256")),
+    digests = load_table(docs.select(F.col(key).alias("id"), *identity(docs, key, text), digest.alias("text_sha256")),
                          shared_path(spark, "exact_copies", "digests"))
     group = [F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")]
     candidates = F.broadcast(frequent_candidates(digests, "text_sha256", capacity))
@@ -64,16 +57,28 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", capaci
                           shared_path(spark, "exact_copies", "frequent"))
     same = Window.partitionBy("text_sha256")
     rest = digests.join(F.broadcast(frequent), "text_sha256", "left_anti").select(
-        "id", "text_sha256", *[c.over(same).alias(n) for c, n in
-                               ((F.min("id"), "keep_id"), (F.count(F.lit(1)), "group_size"))])
-    return digests.join(F.broadcast(frequent), "text_sha256").unionByName(rest).select(
-        F.col("id").alias(key), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "text_sha256")
+        "*", *[c.over(same).alias(n) for c, n in ((F.min("id"), "keep_id"), (F.count(F.lit(1)), "group_size"))])
+    return digests.join(F.broadcast(frequent), "text_sha256").unionByName(rest)
+
+
+def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
+    """One row per document: ``key``, keep_id, group_size, kept, text_sha256.
+
+    Texts are equal when they are identical after each run of white space is
+    replaced by one space; null counts as empty. Of equal texts the row with the
+    smallest key stays; rows that repeat that key are all marked as kept, and a null key
+    stays only if its group has no other. Other columns are ignored, whatever their
+    names; an empty table gives no rows.
+    """
+    return marked_rows(docs, key, text, capacity).select(
+        F.col("id").alias(key), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without exact copies, with all their columns."""
-    return without_keys(docs, key, mark_copies(docs, key, text).where(~F.col("kept")).select(key))
+    """The documents without exact copies, with all their columns: one row of each text,
+    also where keys are null or occur again."""
+    copied = marked_rows(docs, key, text).where("group_size > 1").select("id", *IDENTITY, F.col("text_sha256").alias("group"))
+    return one_of_each(docs, key, text, load_table(copied, shared_path(docs.sparkSession, "exact_copies", "copied")))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """Documents whose sets of word shingles are nearly equal, found by parity sketches.
 
-Each shingle of a document flips one bit of a long, sparse sketch, so two
-sketches differ in no more bits than the sets differ in shingles. Sets of
-Jaccard similarity 0.8 or more differ in at most a quarter as many shingles as
-the smaller one has. By the pigeonhole principle one more block of the sketch
-than that must hold an equal block: documents of similar size meet in an equal
-block, and no link is lost. Short dense sketches rule out most false meetings
-before whole texts are compared.
-
-The documents that meet in a block are first compared to the one that shares
-most blocks with others, which ties a family of copies together without
-pairing all its members. Only those that remain in different components are
-then compared to each other.
+Each shingle of a document flips one bit of a long, sparse sketch, so two sketches
+differ in no more bits than the sets differ in shingles. Sets of Jaccard similarity
+0.8 or more differ in at most a quarter as many shingles as the smaller one has. By
+the pigeonhole principle, of one more block of the sketch than that one must be equal
+in both. This holds whatever the order from which documents take their first blocks,
+as long as all use the same: blocks that very many documents have come last, so that
+documents with a common passage, but little else in common, don't meet. Documents of
+similar size that meet in an equal block are compared by short sketches, and then by
+their whole texts.
+
+Of the documents that meet in a block, each is first compared to the one that shares
+most blocks with others, which ties a family of copies together without pairing all
+its members. Only those that remain in different components are then compared.
 """
 
 from __future__ import annotations
@@ -25,18 +26,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from featureline.llm.components import connected_components
-from featureline.llm.joins import broadcast_keys, without_keys
+from featureline.llm.joins import IDENTITY, broadcast_keys, identity, one_of_each
 from featureline.llm.words import distinct, mix, ngrams, split_words, sums, text_slices
 from featureline.session import shared_path
 from featureline.sources.tables import load_table, read_table
 
 SHINGLE = 5
-DENSE_LONGS = 16
+# A short sketch of all shingles, whose bits differ no more than the sets do.
+PARITY = [f"parity{k}" for k in range(32)]
+# One of the least shingle in each hash bin, which long documents don't saturate.
 BINS = 256
+LEAST = [f"least{k}" for k in range(16)]
 # Of two similar sets a fifth of the bins differ, each by two bits; 110 or more do with
 # a chance under 1e-14.
 MOST_DIFFERING = 220
-DENSE = [f"dense{k}" for k in range(DENSE_LONGS)]
+# How many frequent blocks a task and all of them remember for the common order.
+COMMON_BLOCKS = 50_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -45,30 +50,20 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield distinct(*ngrams(split_words(data, offsets, lower=True), SHINGLE))
 
 
-def block_keys(shingles: np.ndarray, offsets: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the sketch blocks of sets smaller than ``top``, with the sets' offsets.
-
-    A set needs one non-empty block more than it may differ from a similar one. The
-    first such blocks, in an order that all sets share, suffice: of those of the set
-    that stops earlier, one at least is equal in both. There are enough blocks for
-    any set to fill that many, short of hashes that all but coincide. A block is
-    carried as the exclusive or of its shingles.
-    """
-    sizes = np.diff(offsets)
+def blocks_of(shingles: np.ndarray, offsets: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """All non-empty sketch blocks of sets smaller than ``top``, with the sets' offsets. A
+    block is carried as the exclusive or of its shingles. There are enough blocks for any
+    set to fill the quarter that it needs, short of hashes that all but coincide."""
     blocks = max(128, top * 2 // 5)
     block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
     edge = np.ones(len(shingles), bool)
     edge[1:] = block[1:] != block[:-1]
-    edge[offsets[:-1][sizes > 0]] = True
+    edge[offsets[:-1][np.diff(offsets) > 0]] = True
     first = np.flatnonzero(edge)
     if not len(first):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     parity = np.bitwise_xor.reduceat(mix(shingles), first)
-    bounds = np.searchsorted(first, offsets)
-    rank = np.arange(len(first)) - np.repeat(bounds[:-1], np.diff(bounds))
-    keep = rank <= np.repeat(sizes // 4, np.diff(bounds))
-    keys = mix(parity + block[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(top))
-    return keys[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
+    return mix(parity + block[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(top)), np.searchsorted(first, offsets)
 
 
 def _select(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,89 +72,138 @@ def _select(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[
     return values[np.repeat(rows, sizes)], np.concatenate([[0], np.cumsum(sizes[rows])])
 
 
-def size_band_keys(shingles: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """All keys of each set. A pair meets in the size band of its larger set, so a set
-    also has keys in the next band if a set a quarter larger lies there."""
+def size_bands(shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sets, their blocks and the sets' offsets, for each size band. A pair meets in the band
+    of its larger set, so a set is also in the next band if a set a quarter larger lies there."""
     sizes = np.diff(offsets)
     own = 2 ** (np.floor(np.log2(np.maximum(sizes, 1))).astype(np.int64) + 1)
-    keys: list[list[np.ndarray]] = [[] for _ in sizes]
     for band, member in ((own, sizes > 0), (own * 2, sizes * 5 >= own * 4)):
         for top in np.unique(band[member]).tolist():
             rows = member & (band == top)
-            found, bounds = block_keys(*_select(shingles, offsets, rows), top)
-            for row, a, b in zip(np.flatnonzero(rows).tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
-                keys[row].append(found[a:b])
-    return [np.concatenate(k) if k else np.zeros(0, np.uint64) for k in keys]
-
-
-def dense_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """1,024 parity bits of the least shingle in each of ``BINS`` hash bins, as one row
-    of 64-bit numbers per set."""
-    n, bits = len(offsets) - 1, DENSE_LONGS * 64
-    text = np.repeat(np.arange(n), np.diff(offsets))
-    place = text * BINS + (mix(shingles) % np.uint64(BINS)).astype(np.int64)
-    least = np.full(n * BINS, -1)
-    least[place[::-1]] = np.arange(len(shingles))[::-1]
-    least = least[least >= 0]
-    flipped = text[least] * bits + (mix(shingles[least] ^ np.uint64(1)) % np.uint64(bits)).astype(np.int64)
+            yield np.flatnonzero(rows), *blocks_of(*_select(shingles, offsets, rows), top)
+
+
+class CommonBlocks:
+    """The blocks that most documents have, in bounded memory: when there are too many, all
+    counts are lowered by that of the first block beyond the limit."""
+
+    def __init__(self) -> None:
+        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.new: list[np.ndarray] = []
+
+    def add(self, keys: np.ndarray) -> None:
+        self.new.append(keys)
+        if sum(map(len, self.new)) > 40 * COMMON_BLOCKS:
+            self.settle()
+
+    def settle(self) -> None:
+        keys, where, counts = np.unique(np.concatenate([self.keys, *self.new]), return_inverse=True, return_counts=True)
+        counts[where[:len(self.keys)]] += self.counts - 1
+        floor = np.partition(counts, -COMMON_BLOCKS - 1)[-COMMON_BLOCKS - 1] if len(counts) > COMMON_BLOCKS else 0
+        self.keys, self.counts, self.new = keys[counts > floor], counts[counts > floor] - floor, []
+
+
+def parity_bits(values: np.ndarray, sets: np.ndarray, n: int, longs: int) -> np.ndarray:
+    """Parity sketches of n sets as rows of 64-bit numbers."""
+    bits = longs * 64
+    flipped = sets * bits + (mix(values ^ np.uint64(1)) % np.uint64(bits)).astype(np.int64)
     odd = np.bincount(flipped, minlength=n * bits) & 1
-    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8").reshape(-1, DENSE_LONGS)
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8").reshape(-1, longs)
+
+
+def least_of_bins(shingles: np.ndarray, sets: np.ndarray, n: int) -> np.ndarray:
+    """Places of the least shingle in each of ``BINS`` hash bins of each set."""
+    least = np.full(n * BINS, -1)
+    least[(sets * BINS + (mix(shingles) % np.uint64(BINS)).astype(np.int64))[::-1]] = np.arange(len(shingles))[::-1]
+    return least[least >= 0]
 
 
-def sketch_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Stored: id, n_shingles, two hashes of the set, the dense sketch and the block
-    keys. Of equal sets in one task only the first has keys."""
+def sketch_documents(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, np.ndarray]:
+    """Stored: id, who (see :func:`identity`), n_shingles, a hash of the set and both short
+    sketches. Also returns the common blocks, the rarest first."""
+    spark = docs.sparkSession
     kind = docs.schema[key].dataType.simpleString()
+    columns = ["n_shingles", "set", *PARITY, *LEAST]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        common, last = CommonBlocks(), None
+        names = ["id", *IDENTITY, *columns, "blocks", "counts"]
         for batch in batches:
             done = 0
-            for shingles, offsets in shingle_sets(batch.column(1)):
+            for shingles, offsets in shingle_sets(batch.column(3)):
                 n = len(offsets) - 1
-                code = [sums(mix(shingles + np.uint64(salt)), offsets).view(np.int64) for salt in (1, 2)]
-                keys = size_band_keys(shingles, offsets)
-                for i, c in enumerate(code[0].tolist()):
-                    if c in seen:
-                        keys[i] = keys[i][:0]
-                    seen.add(c)
-                bounds = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-                dense = dense_sketches(shingles, offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, n), pa.array(np.diff(offsets)), *map(pa.array, code),
-                     *[pa.array(np.ascontiguousarray(dense[:, k])) for k in range(DENSE_LONGS)],
-                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(keys).view(np.int64)))],
-                    ["id", "n_shingles", "set_a", "set_b", *DENSE, "keys"])
+                sets = np.repeat(np.arange(n), np.diff(offsets))
+                for _, keys, _ in size_bands(shingles, offsets):
+                    common.add(keys)
+                least = least_of_bins(shingles, sets, n)
+                bits = np.hstack([parity_bits(shingles, sets, n, len(PARITY)), parity_bits(shingles[least], sets[least], n, len(LEAST))])
+                rows = [*[batch.column(k).slice(done, n) for k in range(3)], pa.array(np.diff(offsets)),
+                        pa.array(sums(mix(shingles + np.uint64(1)), offsets).view(np.int64)), *map(pa.array, np.ascontiguousarray(bits.T))]
+                last = [pa.nulls(1, r.type) for r in rows]
+                yield pa.RecordBatch.from_arrays([*rows, *[pa.nulls(n, pa.list_(pa.int64()))] * 2], names)
                 done += n
-
-    columns = ["n_shingles", "set_a", "set_b", *DENSE]
-    return load_table(docs.select(key, text).mapInArrow(
-        sketch, f"id {kind}, {', '.join(c + ' long' for c in columns)}, keys array<long>"),
-        shared_path(docs.sparkSession, "near_copies", "sketches"))
-
-
-def shared_blocks(sketches: DataFrame) -> DataFrame:
-    """Stored: (key, id, among) for each block that ``among`` > 1 documents share."""
+        if last:  # one more row, with the task's common blocks
+            common.settle()
+            yield pa.RecordBatch.from_arrays([*last, pa.array([common.keys.view(np.int64)]), pa.array([common.counts])], names)
+
+    schema = f"id {kind}, {IDENTITY[0]} long, {IDENTITY[1]} int, {', '.join(c + ' long' for c in columns)}, blocks array<long>, counts array<long>"
+    stored = load_table(docs.select(F.col(key), *identity(docs, key, text), F.col(text)).mapInArrow(sketch, schema),
+                        shared_path(spark, "near_copies", "sketches"))
+    counted = stored.where(F.col("blocks").isNotNull()).select(F.inline(F.arrays_zip("blocks", "counts"))).groupBy("blocks").agg(
+        F.sum("counts").alias("n")).where("n > 1").orderBy(F.desc("n"), "blocks").limit(COMMON_BLOCKS)
+    common = np.array([r["blocks"] for r in counted.select("blocks").collect()], np.int64).view(np.uint64)
+    return stored.where(F.col("n_shingles").isNotNull()).drop("blocks", "counts"), common[::-1]
+
+
+def shared_blocks(docs: DataFrame, text: str, common: np.ndarray) -> DataFrame:
+    """Stored: (key, set) for each block that several sets have among their first. A set takes
+    one more block than it may differ in."""
+    by_key = np.argsort(common)
+    known = common[by_key]
+
+    def first_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # equal sets in one task have their blocks listed once
+        for batch in batches:
+            for shingles, offsets in shingle_sets(batch.column(0)):
+                codes = sums(mix(shingles + np.uint64(1)), offsets).view(np.int64)
+                new = np.zeros(len(codes), bool)
+                for i, code in enumerate(codes.tolist()):
+                    new[i] = code not in seen
+                    seen.add(code)
+                quota = np.diff(offsets) // 4 + 1
+                found, owners = [], []
+                for rows, keys, bounds in size_bands(shingles, offsets):
+                    order = keys >> np.uint64(1)
+                    if len(known):
+                        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                        order = np.where(known[at] == keys, by_key[at].astype(np.uint64) + np.uint64(1 << 63), order)
+                    for row, a, b in zip(rows.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                        if new[row]:
+                            found.append(keys[a:b][np.argsort(order[a:b])[:quota[row]]])
+                            owners.append(np.full(len(found[-1]), codes[row]))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners))],
+                                                     ["key", "set"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = list(batches)
-        if not tables:
-            return
-        table = pa.Table.from_batches(tables)
-        keys = table["key"].to_numpy()
-        order = np.argsort(keys)
-        keys = keys[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        among = np.repeat(np.diff(np.append(first, len(keys))), np.diff(np.append(first, len(keys))))
-        own = among > 1
-        ids = table["id"].take(pa.array(order[own])).combine_chunks()
-        yield from pa.Table.from_arrays([pa.array(keys[own]), ids, pa.array(among[own])],
-                                        ["key", "id", "among"]).to_batches(max_chunksize=100_000)
-
-    kind = sketches.schema["id"].dataType.simpleString()
-    rows = sketches.where(F.col("id").isNotNull()).select(F.explode("keys").alias("key"), "id").repartition("key")
-    return load_table(rows.mapInArrow(repeated, f"key long, id {kind}, among long"),
-                      shared_path(sketches.sparkSession, "near_copies", "blocks"))
+        keys, sets, told = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+        for batch in batches:  # sorted; the last row waits for the next batch
+            keys, sets = (np.concatenate([old, batch.column(k).to_numpy()]) for k, old in enumerate((keys, sets)))
+            new = np.ones(len(keys), bool)
+            new[1:] = (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])
+            keys, sets = keys[new], sets[new]
+            same, shared = keys[1:] == keys[:-1], np.zeros(len(keys), bool)
+            shared[1:] |= same
+            shared[:-1] |= same
+            if told:
+                shared[0] = False
+            told = bool(shared[-1]) or told and len(keys) == 1
+            yield pa.RecordBatch.from_arrays([pa.array(keys[shared]), pa.array(sets[shared])], ["key", "set"])
+            keys, sets = keys[-1:], sets[-1:]
+
+    schema = "key long, set long"
+    rows = docs.select(text).mapInArrow(first_blocks, schema).repartition("key").sortWithinPartitions("key", "set")
+    return load_table(rows.mapInArrow(repeated, schema), shared_path(docs.sparkSession, "near_copies", "blocks"))
 
 
 @F.arrow_udf(BooleanType())
@@ -171,76 +215,78 @@ def similar(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def may_be_similar() -> Column:
-    """What the sizes and dense sketches of x and y still allow."""
-    differing = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in DENSE), F.lit(0))
+    """What the sizes and short sketches of x and y still allow. Similar sets differ in at most
+    a ninth of the sum of their sizes."""
+    def differing(columns: list[str]) -> Column:
+        return sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in columns), F.lit(0))
+
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
-    return (F.least(n, m) * 5 >= F.greatest(n, m) * 4) & (differing <= MOST_DIFFERING) & (
-        differing * 9 <= 2 * (n + m))
+    return (F.least(n, m) * 5 >= F.greatest(n, m) * 4) & (differing(PARITY) * 9 <= n + m) & (differing(LEAST) <= MOST_DIFFERING)
 
 
-def verified_links(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The pairs (a, b) whose whole texts are similar, stored. Only texts that occur
-    in a pair are moved."""
+def verified_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The pairs of sets (a, b) that are similar by their sketches and then by whole texts,
+    stored. Only texts that are still in question are moved."""
     spark = docs.sparkSession
-    pairs = load_table(pairs.distinct(), shared_path(spark, "near_copies", "pairs"))
-    ids = load_table(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(),
-                     shared_path(spark, "near_copies", "ids"))
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(broadcast_keys(ids), "id", "left_semi")
-    texts = load_table(texts.dropDuplicates(["id"]), shared_path(spark, "near_copies", "texts"))
+    x, y = sketches.alias("x"), sketches.alias("y")
+    pairs = load_table(pairs.distinct().join(x, F.col("a") == F.col("x.set")).join(y, F.col("b") == F.col("y.set")).where(
+        may_be_similar()).select("a", "b"), shared_path(spark, "near_copies", "pairs"))
+    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    wanted = load_table(sketches.join(wanted, "set").select("set", *IDENTITY), shared_path(spark, "near_copies", "wanted"))
+    rows = docs.select(F.col(text).alias("text"), *identity(docs, key, text))
+    texts = load_table(rows.join(broadcast_keys(wanted), IDENTITY).select("set", "text").dropDuplicates(["set"]),
+                       shared_path(spark, "near_copies", "texts"))
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return load_table(both.where(similar("text_a", "text_b")).select("a", "b"),
-                      shared_path(spark, "near_copies", "links"))
+    return load_table(both.where(similar("text_a", "text_b")).select("a", "b"), shared_path(spark, "near_copies", "links"))
 
 
-def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``key``, n_shingles, component_id.
-
-    Documents are linked when their sets of distinct five-word shingles have a
-    Jaccard similarity of 0.8 or more; component_id is the smallest key that links
-    reach. A shorter text is one shingle; null and empty texts have none and are
-    linked with nothing, equal sets always are. Rows that repeat a key count as one
-    document in links; other columns are ignored; an empty table gives no rows.
-    """
+def linked_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Each row's id, identity, n_shingles and ``group``: a number that all documents share
+    which links connect, null without words."""
     spark = docs.sparkSession
-    sketches = sketch_documents(docs, key, text)
-    classes = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("class"))
-    members = load_table(sketches.drop("keys").join(classes, ["set_a", "set_b"], "left").select(
-        "id", "n_shingles", F.coalesce("class", "id").alias("class"), *DENSE), shared_path(spark, "near_copies", "members"))
-    blocks = shared_blocks(sketches)
-    # Of the members of a class, those with keys stand for it.
-    shared = blocks.groupBy("id").agg(F.sum("among").alias("popular"))
-    known = members.select("id", "class").dropDuplicates(["id"]).join(shared, "id")
-    met = load_table(blocks.join(known, "id").groupBy("key", "class").agg(F.max("popular").alias("popular")),
-                     shared_path(spark, "near_copies", "met"))
-    centres = met.groupBy("key").agg(F.max(F.struct("popular", "class"))["class"].alias("centre"))
-    sketch = members.where(F.col("id") == F.col("class")).dropDuplicates(["class"])
-    sketch = load_table(sketch.select("class", "n_shingles", *DENSE), shared_path(spark, "near_copies", "classes"))
-
-    starred = met.join(centres, "key").where("class <> centre").select(
-        F.least("class", "centre").alias("a"), F.greatest("class", "centre").alias("b")).distinct()
-    pairs = starred.join(sketch.alias("x"), F.col("a") == F.col("x.class")).join(
-        sketch.alias("y"), F.col("b") == F.col("y.class")).where(may_be_similar()).select("a", "b")
-    links = verified_links(pairs, docs, key, text)
+    rows, common = sketch_documents(docs, key, text)
+    met = shared_blocks(docs, text, common)
+    sketches = load_table(rows.drop("id").join(met.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]),
+                          shared_path(spark, "near_copies", "candidates"))
+    among = met.groupBy("key").agg(F.count(F.lit(1)).alias("among"))
+    popular = met.join(among, "key").groupBy("set").agg(F.sum("among").alias("popular"))
+    centres = met.join(popular, "set").groupBy("key").agg(F.max(F.struct("popular", "set"))["set"].alias("centre"))
+    starred = met.join(centres, "key").where("set <> centre").select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b"))
+    links = verified_links(starred, sketches, docs, key, text)
     reached = connected_components(links)
 
-    placed = met.join(reached, F.col("class") == F.col("node"), "left").select(
-        "key", "class", F.coalesce("component", "class").alias("component"))
+    placed = met.join(reached, F.col("set") == F.col("node"), "left").select("key", "set", F.coalesce("component", "set").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = load_table(placed.join(split.select("key"), "key").join(sketch, "class"),
-                      shared_path(spark, "near_copies", "rest"))
-    apart = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (
-        F.col("x.class") < F.col("y.class")) & (F.col("x.component") != F.col("y.component")) & may_be_similar())
-    apart = apart.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).join(pairs, ["a", "b"], "left_anti")
-    more = verified_links(apart, docs, key, text)
+    rest = load_table(placed.join(split.select("key"), "key"), shared_path(spark, "near_copies", "rest"))
+    apart = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.set") < F.col("y.set")) & (
+        F.col("x.component") != F.col("y.component"))).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
+    more = verified_links(apart, sketches, docs, key, text)
     if not more.isEmpty():
         reached = connected_components(links.union(more))
-    return members.join(reached, F.col("class") == F.col("node"), "left").select(
-        F.col("id").alias(key), "n_shingles", F.coalesce("component", "class").alias("component_id"))
+    return load_table(rows.join(reached, F.col("set") == F.col("node"), "left").select(
+        "id", *IDENTITY, "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set")).alias("group")),
+        shared_path(spark, "near_copies", "rows"))
+
+
+def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``key``, n_shingles, component_id.
+
+    Documents are linked when their sets of distinct five-word shingles have a
+    Jaccard similarity of 0.8 or more; component_id is the smallest key that links
+    reach, null if none of them has a key. A shorter text is one shingle; null and empty
+    texts have none and are linked with nothing, equal sets always are. Rows that repeat a
+    key, or lack one, are documents of their own; other columns are ignored; an empty table
+    gives no rows.
+    """
+    rows = linked_rows(docs, key, text)
+    least = rows.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("id").alias("component_id"))
+    return rows.join(least, "group", "left").select(
+        F.col("id").alias(key), "n_shingles", F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group, that with the smallest key, with all columns."""
-    return without_keys(docs, key, near_copy_groups(docs, key, text).where(F.col(key) != F.col("component_id")).select(key))
+    return one_of_each(docs, key, text, linked_rows(docs, key, text))
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -206,3 +206,28 @@ def test_classifiers_on_held_out_documents(spark, score, label, folds, fold):
     rows = [r for r in score(spark, root).collect() if r["held_out"] and truth.get(r["doc_id"]) is not None]
     assert all(zlib.crc32(str(r["doc_id"]).encode()) % folds == fold for r in rows)
     assert np.mean([r["predicted"] == truth[r["doc_id"]] for r in rows]) > 0.95
+
+
+def test_copies_are_dropped_by_row(spark):
+    # Made-up rows: null and repeated keys, and columns named like those of the joins.
+    base = prose(200)
+    near = base.replace(base.split()[90], "changed", 1)
+    rows = [(None, "only text of its own"), (None, base), (1, base), (1, base), (2, near), (3, "one text"), (3, "another text"), (4, "one  text"),
+            (None, "twice"), (None, "twice"), (5, ""), (6, None)]
+    docs = spark.createDataFrame([(*r, i, "x", 0, 0) for i, r in enumerate(rows)],
+                                 "doc_id long, text string, _dropped int, `group` string, stays int, _who int").repartition(3)
+    kept = exact_copies.drop_copies(docs)
+    left = sorted(((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()))
+    assert kept.columns == docs.columns
+    assert left == sorted([(0, "only text of its own"), (1, base), (2, near), (3, "one text"), (3, "another text"), (0, "twice"), (5, "")])
+    left = sorted(((r["doc_id"] or 0, r["text"] or "") for r in near_copies.drop_near_copies(docs).collect()))
+    assert left == sorted([(0, "only text of its own"), (1, base), (3, "one text"), (3, "another text"), (0, "twice"), (5, ""), (6, "")])
+
+
+def test_documents_with_a_common_passage_do_not_meet(spark):
+    passage = prose(60)
+    texts = [f"{prose(50)} {passage} {prose(50)}" for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    _, common = near_copies.sketch_documents(docs, "doc_id", "text")
+    assert len(common) > 20 and near_copies.shared_blocks(docs, "text", common).count() < 300
+    assert near_copies.shared_blocks(docs, "text", common[:0]).count() > 1000
