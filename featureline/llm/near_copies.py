@@ -18,6 +18,7 @@ its members. Only those that remain in different components are then compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from featureline.sources.tables import load_table, read_table
 SHINGLE = 5
 # A short sketch of all shingles, whose bits differ no more than the sets do.
 PARITY = [f"parity{k}" for k in range(32)]
+FOLDED = [f"folded{k}" for k in range(8)]
 # One of the least shingle in each hash bin, which long documents don't saturate.
 BINS = 256
 LEAST = [f"least{k}" for k in range(16)]
@@ -214,14 +216,22 @@ def similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([n > 0 and 100 * n >= 80 * (len(x) + len(y) - n) for n, x, y in zip(common, *sets)])
 
 
-def may_be_similar() -> Column:
-    """What the sizes and short sketches of x and y still allow. Similar sets differ in at most
-    a ninth of the sum of their sizes."""
-    def differing(columns: list[str]) -> Column:
-        return sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in columns), F.lit(0))
+def differing(columns: list[str]) -> Column:
+    """In how many bits the sketches of x and y differ."""
+    return sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in columns), F.lit(0))
+
 
+def may_be_similar(parity: list[str]) -> Column:
+    """What the sizes of x and y and a parity sketch still allow. Similar sets differ in at most
+    a ninth of the sum of their sizes."""
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
-    return (F.least(n, m) * 5 >= F.greatest(n, m) * 4) & (differing(PARITY) * 9 <= n + m) & (differing(LEAST) <= MOST_DIFFERING)
+    return (F.least(n, m) * 5 >= F.greatest(n, m) * 4) & (differing(parity) * 9 <= n + m)
+
+
+def folded(parity: list[str], names: list[str]) -> list[Column]:
+    """A shorter parity sketch of the same shingles: the exclusive or of the sketch's parts."""
+    parts = [parity[k::len(names)] for k in range(len(names))]
+    return [reduce(Column.bitwiseXOR, map(F.col, part)).alias(name) for part, name in zip(parts, names)]
 
 
 def verified_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -230,7 +240,7 @@ def verified_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, key:
     spark = docs.sparkSession
     x, y = sketches.alias("x"), sketches.alias("y")
     pairs = load_table(pairs.distinct().join(x, F.col("a") == F.col("x.set")).join(y, F.col("b") == F.col("y.set")).where(
-        may_be_similar()).select("a", "b"), shared_path(spark, "near_copies", "pairs"))
+        may_be_similar(PARITY) & (differing(LEAST) <= MOST_DIFFERING)).select("a", "b"), shared_path(spark, "near_copies", "pairs"))
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     wanted = load_table(sketches.join(wanted, "set").select("set", *IDENTITY), shared_path(spark, "near_copies", "wanted"))
     rows = docs.select(F.col(text).alias("text"), *identity(docs, key, text))
@@ -257,9 +267,10 @@ def linked_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     placed = met.join(reached, F.col("set") == F.col("node"), "left").select("key", "set", F.coalesce("component", "set").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = load_table(placed.join(split.select("key"), "key"), shared_path(spark, "near_copies", "rest"))
+    rest = load_table(placed.join(split.select("key"), "key").join(sketches.select("set", "n_shingles", *folded(PARITY, FOLDED)), "set"),
+                      shared_path(spark, "near_copies", "rest"))
     apart = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.set") < F.col("y.set")) & (
-        F.col("x.component") != F.col("y.component"))).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
+        F.col("x.component") != F.col("y.component")) & may_be_similar(FOLDED)).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
     more = verified_links(apart, sketches, docs, key, text)
     if not more.isEmpty():
         reached = connected_components(links.union(more))
