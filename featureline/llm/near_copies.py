@@ -95,7 +95,7 @@ class CommonBlocks:
 
     def add(self, keys: np.ndarray) -> None:
         self.new.append(keys)
-        if sum(map(len, self.new)) > 40 * COMMON_BLOCKS:
+        if sum(map(len, self.new)) > 12 * COMMON_BLOCKS:
             self.settle()
 
     def settle(self) -> None:

@@ -76,7 +76,7 @@ class ByteTokenizer:
     def ids(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text. A text in which other white space or special tokens
         could cross the units is encoded as a whole."""
-        for _, data, offsets in text_slices(column, 4 << 20):
+        for _, data, offsets in text_slices(column, 1 << 20):
             space = _SPACE[data]
             start = space.copy()
             start[1:] &= ~space[:-1]
