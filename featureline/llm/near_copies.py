@@ -28,7 +28,7 @@ from pyspark.sql.types import BooleanType
 
 from featureline.llm.components import connected_components
 from featureline.llm.joins import IDENTITY, broadcast_keys, identity, one_of_each
-from featureline.llm.words import distinct, mix, ngrams, split_words, sums, text_slices
+from featureline.llm.words import distinct, mix, ngrams, release_memory, split_words, sums, text_slices
 from featureline.session import shared_path
 from featureline.sources.tables import load_table, read_table
 
@@ -147,6 +147,8 @@ def sketch_documents(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, n
         if last:  # one more row, with the task's common blocks
             common.settle()
             yield pa.RecordBatch.from_arrays([*last, pa.array([common.keys.view(np.int64)]), pa.array([common.counts])], names)
+        del common
+        release_memory()
 
     schema = f"id {kind}, {IDENTITY[0]} long, {IDENTITY[1]} int, {', '.join(c + ' long' for c in columns)}, blocks array<long>, counts array<long>"
     stored = load_table(docs.select(F.col(key), *identity(docs, key, text), F.col(text)).mapInArrow(sketch, schema),
@@ -186,6 +188,7 @@ def shared_blocks(docs: DataFrame, text: str, common: np.ndarray) -> DataFrame:
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners))],
                                                      ["key", "set"])
+        release_memory()
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sets, told = np.zeros(0, np.int64), np.zeros(0, np.int64), False

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureline.llm.joins import broadcast_keys
-from featureline.llm.words import _SPACE, span_hashes, text_slices
+from featureline.llm.words import _SPACE, release_memory, span_hashes, text_slices
 from featureline.session import shared_path
 from featureline.sources.tables import load_table, read_table
 
@@ -135,6 +135,8 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, key: st
                  pa.array(ids, pa.binary()), pa.array(length, pa.int64()), pa.array(np.full(len(rows), part), pa.int32()),
                  pa.array(size, pa.int32()), pa.array(place, pa.int64())],
                 [key, "start", "doc_tokens", "ids", "length", "part", "size", "place"])
+        del tokenizer
+        release_memory()
 
     pieces = docs.select(key, text).mapInArrow(
         cut, f"`{key}` {kind}, start long, doc_tokens long, ids binary, length long, part int, size int, place long")

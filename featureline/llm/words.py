@@ -7,6 +7,8 @@ runs of bytes other than space and \\x09-\\x0D; A-Z count as a-z if asked.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,6 +41,16 @@ class Words:
     offsets: np.ndarray
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system, at the end of a task that took much. Python
+    workers live on between stages and would else keep it from the ones that follow."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over all 64 output bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
