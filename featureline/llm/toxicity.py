@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from featureline.llm.labelled import in_fold, labelled_texts
-from featureline.llm.words import split_words, text_slices
+from featureline.llm.labelled import in_fold, labelled_documents
+from featureline.llm.words import release_memory, split_words, text_slices
 from featureline.sources.tables import read_table
 
 THRESHOLD = 0.7
@@ -54,7 +55,8 @@ class ToxicityModel:
         for code, words in enumerate(LANGUAGE_WORDS.values(), 1):
             self.languages[self.encode(_arrow([words])).__next__()[1][0][:-2]] = code
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray], np.ndarray]]:
+    @staticmethod
+    def encode(texts: pa.Array) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray], np.ndarray]]:
         """Two bucket numbers of each word with two empty words after each text, and
         the offsets of the texts. Bucket 0 is the empty word."""
         for first, data, offsets in text_slices(texts):
@@ -187,15 +189,20 @@ def best_threshold(z: np.ndarray, labels: np.ndarray, clean_weight: float = 3.0)
     return float((z[k - 1] + z[k]) / 2)
 
 
-def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
-    """Trains on four of five documents and sets the thresholds by the fifth. With
-    one class only, every text scores below the threshold."""
+@F.arrow_udf(BinaryType())
+def word_buckets(texts: pa.Array) -> pa.Array:
+    """Both bucket numbers of every word of each text, as 32-bit integers."""
+    return pa.array([np.stack([pair[a:b] for pair in codes]).astype(np.int32).tobytes()
+                     for _, codes, offsets in ToxicityModel.encode(texts) for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
+
+
+def fit_toxicity(encoded: list[np.ndarray], labels: list[int]) -> ToxicityModel:
+    """Trains on the word buckets of four of five documents and sets the thresholds by
+    the fifth. With one class only, every text scores below the threshold."""
     model, labels = ToxicityModel(), np.array(labels, np.int64)
     if len(np.unique(labels)) < 2:
         model.thresholds[:] = 30
         return model
-    encoded = [(codes[0][a:b], codes[1][a:b]) for _, codes, offsets in model.encode(_arrow(texts))
-               for a, b in zip(offsets[:-1], offsets[1:])]
     train = np.arange(len(labels)) % 5 > 0
     if len(np.unique(labels[train])) < 2 or len(np.unique(labels[~train])) < 2:
         train[:] = True
@@ -219,9 +226,15 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str = "text"
 
 
 def train_on_labels(spark: SparkSession, root: str, rows_per_class: int = ROWS_PER_CLASS) -> ToxicityModel:
-    """A model of the labelled documents outside the held-out third."""
+    """A model of the labelled documents outside the held-out third. Executors encode the
+    texts, so that the driver holds eight bytes a word of a bounded number of them."""
     labels = read_table(spark, root, "labels").where(~in_fold("doc_id", 3, 1))
-    return fit_toxicity(*labelled_texts(read_table(spark, root, "documents"), labels, "toxic", rows_per_class))
+    drawn = labelled_documents(read_table(spark, root, "documents"), labels, "toxic", rows_per_class)
+    rows = sorted(drawn.select("id", "label", word_buckets("text")).collect())
+    model = fit_toxicity([np.frombuffer(codes, np.int32).reshape(2, -1) for _, _, codes in rows], [label for _, label, _ in rows])
+    del rows
+    release_memory()
+    return model
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
