@@ -17,13 +17,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from featureline.operators.cleaning import quantile_constants
 from featureline.operators.evaluation import regression_metrics, roc_auc
@@ -157,6 +159,25 @@ def boost_classes(rows: DataFrame, n_classes: int, training: str = "is_train", l
     return scored
 
 
+def save_regressor(train: DataFrame, target: str, features: list[str], path: str, trees: int = 100, max_depth: int = 10,
+                   seed: int = 42) -> None:
+    """Trains a forest on the rows that have ``target`` and saves it under ``path`` with the
+    means that nulls take. Features without any value are left out. A target that is missing
+    or not numeric, and an input without a row to learn from, raise an error."""
+    kinds = {f.name: f.dataType for f in train.schema}
+    if not isinstance(kinds.get(target), NumericType):
+        raise ValueError(f"the target {target!r} must be a numeric column")
+    rows = train.where(F.col(target).isNotNull())
+    filled = rows.agg(*[F.count(c).alias(c) for c in features]).first()
+    known = [c for c in features if filled[c]]
+    if not known:
+        raise ValueError("no row with a target and a feature to learn from")
+    means = [f"{c}_filled" for c in known]
+    stages = [Imputer(inputCols=known, outputCols=means), VectorAssembler(inputCols=means, outputCol="features"),
+              RandomForestRegressor(labelCol=target, numTrees=trees, maxDepth=max_depth, seed=seed)]
+    Pipeline(stages=stages).fit(rows).write().overwrite().save(path)
+
+
 def positive_score(scored: DataFrame, name: str = "score") -> DataFrame:
     """Adds the positive-class probability of an MLlib classifier's output."""
     return scored.withColumn(name, vector_to_array("probability").getItem(1))

@@ -1,10 +1,10 @@
 """Pipeline metadata: one-hop lineage of artifacts, everything that a deployed
-model was built from, the artifact catalog, and the best tracked runs of an
-experiment."""
+model was built from, the artifact catalog, the best tracked runs of an
+experiment, and the models that runs have brought into production."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureline.session import shared_path
@@ -115,3 +115,45 @@ WHERE experiment_name = 'wine-quality-sweep' AND status = 'FINISHED' AND tags['m
   AND metrics['roc_auc'] IS NOT NULL AND NOT isnan(metrics['roc_auc'])
 ORDER BY roc_auc DESC, run_id LIMIT 5
 """
+
+
+def registry_history(runs: DataFrame) -> DataFrame:
+    """Versions of each experiment's registered model: every finished run that beat all
+    earlier ones by its ROC AUC, with the time in which it was in production.
+
+    The best of each hour is found first and carried forward, so that only runs above all
+    earlier hours are put in order; an experiment with most of the runs stays spread out."""
+    auc = F.col("metrics")["roc_auc"]
+    finished = runs.where((F.col("status") == "FINISHED") & F.col("end_time").isNotNull() & auc.isNotNull() & ~F.isnan(auc)).select(
+        "experiment_name", "run_id", auc.alias("roc_auc"), F.col("end_time").alias("promoted_at"),
+        F.date_trunc("hour", "end_time").alias("hour"))
+    before = Window.partitionBy("experiment").orderBy("of_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = finished.groupBy(F.col("experiment_name").alias("experiment"), F.col("hour").alias("of_hour")).agg(F.max("roc_auc").alias("best"))
+    hours = hours.withColumn("beaten", F.max("best").over(before)).where(F.col("beaten").isNull() | (F.col("best") > F.col("beaten")))
+    rising = finished.join(hours, F.col("experiment_name").eqNullSafe(F.col("experiment")) & (F.col("hour") == F.col("of_hour"))).where(
+        F.col("beaten").isNull() | (F.col("roc_auc") > F.col("beaten")))
+    order = ["promoted_at", "run_id", "roc_auc"]
+    within = Window.partitionBy("experiment_name", "hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    versions = rising.withColumn("beaten", F.max("roc_auc").over(within)).where(
+        F.col("beaten").isNull() | (F.col("roc_auc") > F.col("beaten")))
+    own = Window.partitionBy("experiment_name").orderBy(*order)
+    return versions.select("experiment_name", F.row_number().over(own).alias("version"), "run_id", "roc_auc", "promoted_at",
+                           F.lead("promoted_at").over(own).alias("archived_at"),
+                           F.when(F.lead("run_id").over(own).isNull(), "Production").otherwise("Archived").alias("stage"))
+
+
+def model_registry_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every model that tracked runs have brought into production."""
+    return registry_history(read_table(spark, root, "runs"))
+
+
+MODEL_REGISTRY_HISTORY_SQL = """
+WITH r AS (SELECT experiment_name, run_id, metrics['roc_auc'] AS roc_auc, end_time AS promoted_at FROM runs
+      WHERE status = 'FINISHED' AND end_time IS NOT NULL AND metrics['roc_auc'] IS NOT NULL AND NOT isnan(metrics['roc_auc'])),
+b AS (SELECT *, max(roc_auc) OVER (PARTITION BY experiment_name ORDER BY promoted_at, run_id, roc_auc
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS beaten FROM r),
+v AS (SELECT *, row_number() OVER w AS version, lead(promoted_at) OVER w AS archived_at FROM b WHERE beaten IS NULL OR roc_auc > beaten
+      WINDOW w AS (PARTITION BY experiment_name ORDER BY promoted_at, run_id, roc_auc))
+SELECT experiment_name, version, run_id, roc_auc, promoted_at, archived_at,
+       CASE WHEN archived_at IS NULL THEN 'Production' ELSE 'Archived' END AS stage FROM v
+"""

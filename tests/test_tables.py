@@ -15,6 +15,8 @@ CASES = [
     (energy.energy_fill_forward_backward, energy.ENERGY_FILL_FORWARD_BACKWARD_SQL),
     (energy.energy_latest_readings, energy.ENERGY_LATEST_READINGS_SQL),
     (energy.energy_clean_load_report, energy.ENERGY_CLEAN_LOAD_REPORT_SQL),
+    (energy.energy_point_in_time_features, energy.ENERGY_POINT_IN_TIME_FEATURES_SQL),
+    (lineage.model_registry_history, lineage.MODEL_REGISTRY_HISTORY_SQL),
     (weather.weather_parse_features, weather.WEATHER_PARSE_FEATURES_SQL),
     (weather.weather_split_temporal, weather.WEATHER_SPLIT_TEMPORAL_SQL),
     (accel.accel_clean_lines, accel.ACCEL_CLEAN_LINES_SQL),
