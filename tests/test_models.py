@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from featureline.operators.evaluation import roc_auc, roc_auc_by
-from featureline.operators.models import boost_classes, classifier, held_out_metrics, positive_score
+from featureline.operators.models import boost_classes, classifier, held_out_metrics, kmeans_sweep, positive_score
 from featureline.plans import loan_models as q
 
 
@@ -134,3 +134,16 @@ def test_grouped_auc_equals_the_auc_of_each_group(spark):
     assert got.pop(9) is None
     for g, auc in got.items():
         assert auc == pytest.approx(roc_auc(df.where(F.col("g") == g), "y", "s").first()["auc"])
+
+
+def test_encoded_rows_are_spread_over_all_cores(spark, root):
+    _, train, test = q._encoded(*q._split(q.distinct_loans(spark, root)))
+    for part in (train, test):
+        assert part.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
+def test_kmeans_finds_separate_groups_and_their_sse(spark):
+    rows = [(g + d, 2.0 * g) for g in (0.0, 10.0, 30.0) for d in (-0.5, 0.0, 0.5)]
+    sse, centres = kmeans_sweep(spark.createDataFrame(rows, "x double, y double"), ["x", "y"], [2, 3])
+    assert sse[3] == pytest.approx(1.5)
+    assert sorted(map(tuple, centres[3].round(9))) == [(0.0, 0.0), (10.0, 20.0), (30.0, 60.0)]
