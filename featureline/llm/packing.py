@@ -30,7 +30,8 @@ from featureline.sources.tables import load_table, read_table
 LENGTH = 2048
 STEP = 16
 GAP = 2e-3
-KNOWN_UNITS = 400_000
+# Ids that a task remembers, of units that it has met: a few bytes for each.
+KNOWN_IDS = 2_000_000
 # White space outside ASCII, as UTF-8.
 OTHER_SPACE = rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
 
@@ -52,7 +53,9 @@ class ByteTokenizer:
         spaces = tuple(chr(256 + b) for b in np.flatnonzero(_SPACE))
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith(spaces)]] = True
-        self.known: dict[int, bytes] = {}
+        # Sorted hashes of known units, and where in ``known`` the ids of each lie.
+        self.codes, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.known = np.zeros(0, "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -76,7 +79,7 @@ class ByteTokenizer:
     def ids(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text. A text in which other white space or special tokens
         could cross the units is encoded as a whole."""
-        for _, data, offsets in text_slices(column, 1 << 20):
+        for _, data, offsets in text_slices(column):
             space = _SPACE[data]
             start = space.copy()
             start[1:] &= ~space[:-1]
@@ -84,18 +87,24 @@ class ByteTokenizer:
             starts = np.flatnonzero(start)
             codes, first, place = np.unique(span_hashes(data, starts, np.append(starts[1:], len(data))[:len(starts)]),
                                             return_index=True, return_inverse=True)
-            found = [self.known.get(c) for c in codes.tolist()]
-            new = [i for i, ids in enumerate(found) if ids is None]
+            at = np.searchsorted(self.codes, codes)
+            old = at < len(self.codes)
+            old[old] = self.codes[at[old]] == codes[old]
+            new = np.flatnonzero(~old)
             ends = np.append(starts[1:], len(data))
             text = data.tobytes()
             spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
-            for i, ids in zip(new, self.encode_units([text[a:b] for a, b in spans])):
-                found[i] = ids
-                if len(self.known) < KNOWN_UNITS:
-                    self.known[int(codes[i])] = ids
-            flat = np.frombuffer(b"".join(found), "<u4")
-            size = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            begin, n = (np.cumsum(size) - size)[place], size[place]
+            found = self.encode_units([text[a:b] for a, b in spans])
+            flat = np.concatenate([self.known, np.frombuffer(b"".join(found), "<u4")])
+            begin, size = np.zeros(len(codes), np.int32), np.zeros(len(codes), np.int32)
+            begin[old], size[old] = self.begin[at[old]], self.size[at[old]]
+            size[new] = np.fromiter(map(len, found), np.int32, len(found)) // 4
+            begin[new] = len(self.known) + np.cumsum(size[new]) - size[new]
+            if len(self.known) < KNOWN_IDS:
+                self.codes, self.begin, self.size = (np.insert(known, at[new], values[new]) for known, values in (
+                    (self.codes, codes), (self.begin, begin), (self.size, size)))
+                self.known = flat
+            begin, n = begin[place], size[place]
             total = np.concatenate([[0], np.cumsum(n)])
             ids = flat[np.repeat(begin - total[:-1], n) + np.arange(total[-1])]
             bounds = total[np.searchsorted(starts, offsets)]

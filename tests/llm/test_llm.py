@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -231,3 +232,15 @@ def test_documents_with_a_common_passage_do_not_meet(spark):
     _, common = near_copies.sketch_documents(docs, "doc_id", "text")
     assert len(common) > 20 and near_copies.shared_blocks(docs, "text", common).count() < 300
     assert near_copies.shared_blocks(docs, "text", common[:0]).count() > 1000
+
+
+def test_known_units_take_little_memory():
+    tokenizer = packing.ByteTokenizer(packing.read_tokenizer())
+    text = pa.array([" ".join(f"w{i}" for i in range(100_000))])
+    list(tokenizer.ids(pa.array(["a b " * 200_000])))  # fills tables that go by the length of texts
+    tracemalloc.start()
+    for _ in tokenizer.ids(text):
+        pass
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 60 * 100_000
