@@ -22,7 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -44,6 +44,8 @@ LEAST = [f"least{k}" for k in range(16)]
 MOST_DIFFERING = 220
 # How many frequent blocks a task and all of them remember for the common order.
 COMMON_BLOCKS = 50_000
+# By how many of its earlier blocks a pair is known to have met before.
+EARLIER = 4
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -105,6 +107,15 @@ class CommonBlocks:
         self.keys, self.counts, self.new = keys[counts > floor], counts[counts > floor] - floor, []
 
 
+def unseen(codes: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which sets are not in ``seen`` yet, nor repeat an earlier one; adds them."""
+    new = np.zeros(len(codes), bool)
+    for i, code in enumerate(codes.tolist()):
+        new[i] = code not in seen
+        seen.add(code)
+    return new
+
+
 def parity_bits(values: np.ndarray, sets: np.ndarray, n: int, longs: int) -> np.ndarray:
     """Parity sketches of n sets as rows of 64-bit numbers."""
     bits = longs * 64
@@ -128,25 +139,27 @@ def sketch_documents(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, n
     columns = ["n_shingles", "set", *PARITY, *LEAST]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, last = CommonBlocks(), None
+        common, last, seen = CommonBlocks(), None, set()
         names = ["id", *IDENTITY, *columns, "blocks", "counts"]
         for batch in batches:
             done = 0
             for shingles, offsets in shingle_sets(batch.column(3)):
                 n = len(offsets) - 1
                 sets = np.repeat(np.arange(n), np.diff(offsets))
-                for _, keys, _ in size_bands(shingles, offsets):
+                codes = sums(mix(shingles + np.uint64(1)), offsets).view(np.int64)
+                for _, keys, _ in size_bands(*_select(shingles, offsets, unseen(codes, seen))):
                     common.add(keys)
                 least = least_of_bins(shingles, sets, n)
                 bits = np.hstack([parity_bits(shingles, sets, n, len(PARITY)), parity_bits(shingles[least], sets[least], n, len(LEAST))])
                 rows = [*[batch.column(k).slice(done, n) for k in range(3)], pa.array(np.diff(offsets)),
-                        pa.array(sums(mix(shingles + np.uint64(1)), offsets).view(np.int64)), *map(pa.array, np.ascontiguousarray(bits.T))]
+                        pa.array(codes), *map(pa.array, np.ascontiguousarray(bits.T))]
                 last = [pa.nulls(1, r.type) for r in rows]
                 yield pa.RecordBatch.from_arrays([*rows, *[pa.nulls(n, pa.list_(pa.int64()))] * 2], names)
                 done += n
-        if last:  # one more row, with the task's common blocks
+        if last:  # one more row, with the blocks that several sets of the task have
             common.settle()
-            yield pa.RecordBatch.from_arrays([*last, pa.array([common.keys.view(np.int64)]), pa.array([common.counts])], names)
+            several = common.counts > 1
+            yield pa.RecordBatch.from_arrays([*last, pa.array([common.keys[several].view(np.int64)]), pa.array([common.counts[several]])], names)
         del common
         release_memory()
 
@@ -170,10 +183,7 @@ def shared_blocks(docs: DataFrame, text: str, common: np.ndarray) -> DataFrame:
         for batch in batches:
             for shingles, offsets in shingle_sets(batch.column(0)):
                 codes = sums(mix(shingles + np.uint64(1)), offsets).view(np.int64)
-                new = np.zeros(len(codes), bool)
-                for i, code in enumerate(codes.tolist()):
-                    new[i] = code not in seen
-                    seen.add(code)
+                new = unseen(codes, seen)
                 quota = np.diff(offsets) // 4 + 1
                 found, owners = [], []
                 for rows, keys, bounds in size_bands(shingles, offsets):
@@ -253,6 +263,17 @@ def verified_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, key:
     return load_table(both.where(similar("text_a", "text_b")).select("a", "b"), shared_path(spark, "near_copies", "links"))
 
 
+def pairs_apart(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different components that meet in a key and may be similar. A
+    pair is left out where it has met in one of the last keys of both before, so that sets
+    with many common keys are paired few times."""
+    earlier = F.collect_list("key").over(Window.partitionBy("set").orderBy("key").rowsBetween(-EARLIER, -1))
+    rows = load_table(rows.withColumn("earlier", earlier), shared_path(rows.sparkSession, "near_copies", "rest"))
+    return rows.alias("x").join(rows.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.set") < F.col("y.set")) & (
+        F.col("x.component") != F.col("y.component")) & may_be_similar(FOLDED) & (differing(LEAST) <= MOST_DIFFERING) & ~F.arrays_overlap(
+        "x.earlier", "y.earlier")).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
+
+
 def linked_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Each row's id, identity, n_shingles and ``group``: a number that all documents share
     which links connect, null without words."""
@@ -270,11 +291,8 @@ def linked_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     placed = met.join(reached, F.col("set") == F.col("node"), "left").select("key", "set", F.coalesce("component", "set").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = load_table(placed.join(split.select("key"), "key").join(sketches.select("set", "n_shingles", *folded(PARITY, FOLDED)), "set"),
-                      shared_path(spark, "near_copies", "rest"))
-    apart = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.set") < F.col("y.set")) & (
-        F.col("x.component") != F.col("y.component")) & may_be_similar(FOLDED)).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
-    more = verified_links(apart, sketches, docs, key, text)
+    rest = placed.join(split.select("key"), "key").join(sketches.select("set", "n_shingles", *folded(PARITY, FOLDED), *LEAST), "set")
+    more = verified_links(pairs_apart(rest), sketches, docs, key, text)
     if not more.isEmpty():
         reached = connected_components(links.union(more))
     return load_table(rows.join(reached, F.col("set") == F.col("node"), "left").select(

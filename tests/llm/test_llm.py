@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from featureline.llm import (chat, decontamination, exact_copies, licenses, line_quality, near_copies, packing, pages,
                              token_counts, toxicity)
@@ -234,6 +235,13 @@ def test_documents_with_a_common_passage_do_not_meet(spark):
     assert near_copies.shared_blocks(docs, "text", common[:0]).count() > 1000
 
 
+def test_sets_with_many_common_keys_are_paired_few_times(spark):
+    sketch = [f"0L as {c}" for c in (*near_copies.FOLDED, *near_copies.LEAST)]
+    rows = spark.range(300).selectExpr("id as key", "explode(array(1L, 2L, 3L)) as set", "100 as n_shingles", *sketch).withColumn("component", F.col("set"))
+    pairs = [tuple(r) for r in near_copies.pairs_apart(rows).collect()]
+    assert set(pairs) == {(1, 2), (1, 3), (2, 3)} and len(pairs) < 10
+
+
 def test_known_units_take_little_memory():
     tokenizer = packing.ByteTokenizer(packing.read_tokenizer())
     text = pa.array([" ".join(f"w{i}" for i in range(100_000))])
