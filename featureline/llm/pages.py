@@ -4,8 +4,8 @@ Pages are sorted by host and URL path, so that a page lies next to the one whose
 URL is nearest. The lines of both are aligned by their longest common
 subsequence, and lines that both have are taken for parts of the site, not of
 the page. Markup that states what a part is decides first: menus, adverts, forms
-and the like go, and the inside of an article stays, so that copies of an
-article do not delete each other.
+and the like go. An article stays as a whole if the neighbour lacks any of its lines:
+articles may quote the same passage, but one that the site repeats on its pages goes.
 """
 
 from __future__ import annotations
@@ -42,23 +42,23 @@ SAME_PAGE = 0.5
 
 @dataclass
 class Page:
-    """Lines of a page outside the parts that its markup sets aside, and which of them
-    are inside an article."""
+    """Lines of a page outside the parts that its markup sets aside, and the number of the
+    article that each is inside, or 0."""
 
     lines: list[str] = field(default_factory=list)
-    article: list[bool] = field(default_factory=list)
+    article: list[int] = field(default_factory=list)
 
 
 def read_page(text: str) -> Page:
     """Lines are the blocks of the page, with character references decoded and white
     space turned into single spaces. Tags that are never closed do no harm."""
-    page, run, opened, aside, inside = Page(), [], [], 0, 0
+    page, run, opened, aside, inside, articles = Page(), [], [], 0, 0, 0
 
     def finish() -> None:
         line = " ".join(html.unescape("".join(run)).split())
         if line:
             page.lines.append(line)
-            page.article.append(inside > 0)
+            page.article.append(articles if inside else 0)
         run.clear()
 
     for token in TOKEN.finditer(text):
@@ -89,6 +89,7 @@ def read_page(text: str) -> Page:
             main = tag in ("article", "main") or "main" in names and "role" in token[4]
             if tag not in VOID and not token[4].endswith("/"):
                 opened.append((tag, int(other), int(main)))
+                articles += main and not inside
                 aside, inside = aside + other, inside + main
     if not aside:
         finish()
@@ -119,14 +120,15 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(page: Page, near: Page | None) -> str:
-    """The page's article if it marks one, else its lines without those that it shares
-    with ``near``. Pages that share half of their text are copies and keep it."""
-    if any(page.article):
-        return "\n".join(line for line, inside in zip(page.lines, page.article) if inside)
-    shared = common_lines(page.lines, near.lines) if near else set()
-    if sum(len(page.lines[i]) for i in shared) >= SAME_PAGE * sum(map(len, page.lines)):
+    """The page's articles if it marks any, else all its lines, without what it shares with
+    ``near``: articles of shared lines only, and shared lines outside articles. Pages that
+    share half of their text are copies and keep it."""
+    own = [i for i, article in enumerate(page.article) if article] or range(len(page.lines))
+    shared = common_lines(page.lines, near.lines).intersection(own) if near else set()
+    if sum(len(page.lines[i]) for i in shared) >= SAME_PAGE * sum(len(page.lines[i]) for i in own):
         shared = set()
-    return "\n".join(line for i, line in enumerate(page.lines) if i not in shared)
+    kept = {page.article[i] for i in own if i not in shared} - {0}
+    return "\n".join(page.lines[i] for i in own if i not in shared or page.article[i] in kept)
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", text: str = "html") -> DataFrame:

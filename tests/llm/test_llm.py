@@ -200,6 +200,14 @@ def test_pages_keep_the_article_or_lose_shared_lines(spark):
     assert got == {1: "A & b\nc d e\nf", 2: ("first " * 20).strip(), 3: ("second " * 20).strip(), 4: "", 5: "a < b"}
 
 
+def test_articles_that_a_site_repeats_are_left_out(spark):
+    page = "<article><p>About us</article><article><h1>{0}</h1><p>a common passage<p>{0} text of its own</article>"
+    rows = [(k, f"http://a.example/{k}", page.format(name * 5)) for k, name in enumerate(("first", "second"))]
+    got = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {
+        k: f"{name * 5}\na common passage\n{name * 5} text of its own" for k, name in enumerate(("first", "second"))}
+
+
 @pytest.mark.parametrize("score, label, folds, fold", [(toxicity.document_toxicity, "toxic", 3, 1),
                                                        (line_quality.document_quality, "quality", 4, 2)])
 def test_classifiers_on_held_out_documents(spark, score, label, folds, fold):
