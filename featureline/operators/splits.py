@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from featureline.functions.hashing import uniform
 from featureline.operators.ordering import rank_within, row_index
 
+# Rows that one task ranks and then repeats; the draws of each copy take far longer than its rank.
+ROWS_GROWN_PER_TASK = 50_000
+
 
 def split_random(df: DataFrame, key: str, weights: dict[str, float], seed: int = 42,
                  name: str = "split") -> DataFrame:
@@ -99,8 +102,7 @@ def shard(df: DataFrame, order: Sequence[str], n: int, name: str = "shard") -> D
 
 def gaussian(key: Column, seed: int = 42, sa: str = ":a", sb: str = ":b") -> Column:
     """Standard normal draw by Box-Muller from two hash uniforms of a key."""
-    u1 = uniform(key, seed, sa)
-    u1 = F.when(u1 == 0, F.lit(2.0 ** -32)).otherwise(u1)
+    u1 = F.greatest(uniform(key, seed, sa), F.lit(2.0 ** -32))
     u2 = uniform(key, seed, sb)
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
 
@@ -124,14 +126,15 @@ def upsample(df: DataFrame, order: str, size: int, numeric_jitter: dict[str, Col
     duplicates are removed. No change when size < n.
 
     The copies kept follow from each row's rank alone (rank·reps + copy <
-    size), so no sort of the grown table is needed. Category lists are small
-    and collected only after their size is checked.
+    size), so no sort of the grown table is needed. Ranks are taken in small
+    ranges, which keeps the copies of a large table spread over all cores.
+    Category lists are small and collected only after their size is checked.
     """
     n = df.count()
     if size < n:
         return df
     reps = size // n + 1
-    ranked = rank_within(df, [order, *[c for c in df.columns if c != order]], name="_rank")
+    ranked = rank_within(df, [order, *[c for c in df.columns if c != order]], name="_rank", rows_per_bucket=ROWS_GROWN_PER_TASK)
     copies = ranked.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))))
     kept = copies.where(F.col("_rank") * reps + F.col("_copy") < size).withColumn(
         "_k", F.concat_ws(":", F.col("_rank").cast("string"), F.col("_copy").cast("string")))

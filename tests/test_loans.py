@@ -4,8 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from featureline.operators import ordering, splits
 from featureline.plans import loans as q
+from featureline.sources.tables import load_table
 
 CASES = [
     (q.classification_metrics, q.CLASSIFICATION_METRICS_SQL),
@@ -55,6 +58,20 @@ def test_upsample_laws(spark, root, duck):
     assert len(set(rows)) == len(rows)
 
 
+def test_upsample_gives_the_same_rows_from_many_ranges(spark, monkeypatch):
+    # Made-up rows with repeated and missing keys.
+    rows = [(None if i % 9 == 0 else i // 2, float(i % 7), "ab"[i % 2]) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, x double, c string")
+
+    def grown():
+        return sorted(map(repr, splits.upsample(df, "id", 500, {"x": F.col("x") + splits.gaussian(F.col("_k"))}, ["c"]).collect()))
+    whole = grown()
+    taken = []
+    monkeypatch.setattr(splits, "ROWS_GROWN_PER_TASK", 15)
+    monkeypatch.setattr(ordering, "load_table", lambda ranges, path: taken.append(ranges.rdd.getNumPartitions()) or load_table(ranges, path))
+    assert grown() == whole and len(whole) == 500 and taken == [14]
+
+
 def test_calibration_laws(spark, root, duck):
     rows = sorted(q.loan_calibrate(spark, root).collect(), key=lambda r: r["score"])
     iso = [r["isotonic"] for r in rows]
