@@ -86,6 +86,7 @@ def test_compare_feature_sets(spark, root):
 
 def test_training_job_and_batch_scoring(spark, root, duck):
     base, scored = q.train_default_model(spark, root)
+    assert len(spark.read.parquet(f"{base}/grown").inputFiles()) == spark.sparkContext.defaultParallelism
     auc = held_out_metrics(scored)["roc_auc"]
     assert auc >= 0.8
     out = q.batch_predict(spark, root, base)
