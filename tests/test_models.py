@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from featureline.operators.evaluation import roc_auc, roc_auc_by
-from featureline.operators.models import boost_classes, classifier, held_out_metrics, kmeans_sweep, positive_score
+from featureline.operators.models import boost_classes, classifier, compare_models, held_out_metrics, kmeans_sweep, positive_score
 from featureline.plans import loan_models as q
 
 
@@ -137,6 +137,23 @@ def test_grouped_auc_equals_the_auc_of_each_group(spark):
         assert auc == pytest.approx(roc_auc(df.where(F.col("g") == g), "y", "s").first()["auc"])
 
 
+def test_models_are_compared_in_one_pass_as_one_by_one(spark):
+    # Made-up rows whose label mostly follows the first feature.
+    rows = [(Vectors.dense([i % 10, i * 7 % 5]), float(i % 10 + i * 3 % 4 > 6)) for i in range(200)]
+    df = spark.createDataFrame(rows, ["features", "label"])
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scans.add(batch.num_rows)
+            yield batch
+    models = [classifier("forest_gini", trees=t, max_depth=d).fit(df) for t, d in ((2, 1), (5, 3))]
+    got = compare_models(models, df.mapInArrow(counted, df.schema))
+    assert scans.value == 200
+    for model, found in zip(models, got):
+        assert found == pytest.approx(held_out_metrics(positive_score(model.transform(df))))
+
+
 def test_encoded_rows_are_spread_over_all_cores(spark, root):
     _, train, test = q._encoded(*q._split(q.distinct_loans(spark, root)))
     for part in (train, test):
