@@ -15,9 +15,12 @@ def json_object(line: str | Column) -> Column:
     """The JSON object that makes up the whole line, else null. Read as the only
     element of a list, an object with anything before or after it is no JSON."""
     c = F.col(line) if isinstance(line, str) else line
-    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    first, second = (F.try_variant_get(listed, f"$[{i}]", "variant") for i in (0, 1))
-    return F.when(F.schema_of_variant(first).startswith("OBJECT") & second.isNull(), first)
+
+    def only_object(listed: Column) -> Column:
+        first, second = (F.try_variant_get(listed, f"$[{i}]", "variant") for i in (0, 1))
+        return F.when(F.schema_of_variant(first).startswith("OBJECT") & second.isNull(), first)
+    # As the element of an array, the line is parsed once for all uses of its value.
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))), only_object)[0]
 
 
 def member(value: Column, name: str) -> Column:

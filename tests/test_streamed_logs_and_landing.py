@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from featureline.functions.json_values import json_object
 from featureline.operators.ordering import exact_quantiles
 from featureline.plans.landing import parse_people, rejected_people, validate_requests
 from featureline.plans.weather import forecast_windows
@@ -37,6 +38,11 @@ def test_landed_lines_must_be_one_json_object(spark):
     assert rejected_people(people).count() == 5
 
 
+def test_lines_are_parsed_once(spark, capsys):
+    spark.createDataFrame([("{}",)], "line string").select(json_object("line")).explain()
+    assert capsys.readouterr().out.count("concat([") == 1
+
+
 def test_requests_need_a_list_of_numbers(spark):
     cases = {'{"features": [1, 2.5, 3, 4]}': None, '{"features": "[1,2,3,4]"}': "missing_features", '{"features": [1, "NaN", 3, 4]}': "non_numeric",
              '{"features": [1]}': "wrong_length", '{"features": [1, 2, 3, 4]} x': "invalid_json", "{}": "missing_features"}
