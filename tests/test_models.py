@@ -10,7 +10,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from featureline.operators.evaluation import roc_auc, roc_auc_by
-from featureline.operators.models import boost_classes, classifier, compare_models, held_out_metrics, kmeans_sweep, positive_score
+from featureline.operators.models import (TabularEncoder, boost_classes, classifier, compare_models, held_out_metrics, kmeans_sweep,
+                                          positive_score, recursive_elimination)
 from featureline.plans import loan_models as q
 
 
@@ -21,6 +22,27 @@ def test_classifiers_beat_constant_guess(spark, root):
         assert r["roc_auc"] >= 0.75 and 0 <= r["accuracy"] <= 1
 
 
+def test_training_rows_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+    rows = spark.createDataFrame([(i, float(i % 7), float(i % 5), "ab"[i % 2], float(i % 7 > 3)) for i in range(200)],
+                                 "id int, x double, y double, kind string, label double")
+    read = rows.mapInPandas(noted, rows.schema)
+    encoder = TabularEncoder(["x", "y"], ["kind"], standardize=True).fit(read)
+    assert seen.value == 200 and encoder.features == ["x", "y", "kind=a", "kind=b"]
+    removed = recursive_elimination(encoder.transform(read, ["label"]), encoder.features, "label", 1, trees=5)
+    assert seen.value == 400
+    assert removed["x"] is None and sorted(r for r in removed.values() if r) == [1, 2, 3]
+
+
+def test_forests_remember_the_nodes_of_rows():
+    assert classifier("forest_gini").getCacheNodeIds() and classifier("forest_entropy").getCacheNodeIds()
+
+
 def test_rate_regression_quality(spark, root):
     rows = {r["model"]: r for r in q.loan_rate_regression(spark, root).collect()}
     for r in rows.values():
