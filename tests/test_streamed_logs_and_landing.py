@@ -39,7 +39,7 @@ def test_landed_lines_must_be_one_json_object(spark):
 
 
 def test_lines_are_parsed_once(spark, capsys):
-    spark.createDataFrame([("{}",)], "line string").select(json_object("line")).explain()
+    spark.createDataFrame([("{}",)], "line string").select(json_object("line").alias("value")).explain()
     assert capsys.readouterr().out.count("concat([") == 1
 
 
